@@ -202,7 +202,11 @@ def roc_auc_binned(scored: DataFrame, label: str = "label", score: str = "score"
 
 
 def one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put the columns of two one-row tables side by side (an equi-join on a constant)."""
+    """Append the columns of the one-row table ``right`` to every row of ``left``.
+
+    An equi-join on a constant with ``right`` broadcast: ``right`` has one row,
+    so the output has exactly the rows of ``left``.
+    """
     k = "__one"
     return left.withColumn(k, F.lit(1)).join(F.broadcast(right.withColumn(k, F.lit(1))), k).drop(k)
 

@@ -411,7 +411,7 @@ def build_regression_set(clean_rows: DataFrame) -> tuple[DataFrame, PipelineMode
     return table, encoders
 
 
-def _write_prepared(spark: SparkSession, job: str, table: DataFrame, encoders: PipelineModel, output_dir: str | None) -> PreparedSet:
+def write_prepared(spark: SparkSession, job: str, table: DataFrame, encoders: PipelineModel, output_dir: str | None) -> PreparedSet:
     path = output_dir or workspace.run_folder(spark, job)
     table.write.parquet(path + "/rows")
     save_model(encoders, path + "/encoders")
@@ -421,13 +421,13 @@ def _write_prepared(spark: SparkSession, job: str, table: DataFrame, encoders: P
 def prepare_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> PreparedSet:
     """Build and write the classification set; the written copy feeds every fit."""
     table, encoders = build_classification_set(clean(spark, data_dir))
-    return _write_prepared(spark, "prepare_classification_set", table, encoders, output_dir)
+    return write_prepared(spark, "prepare_classification_set", table, encoders, output_dir)
 
 
 def prepare_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> PreparedSet:
     """Build and write the regression set; the written copy feeds every fit."""
     table, encoders = build_regression_set(clean(spark, data_dir))
-    return _write_prepared(spark, "prepare_regression_set", table, encoders, output_dir)
+    return write_prepared(spark, "prepare_regression_set", table, encoders, output_dir)
 
 
 def prepare_classification_set(spark: SparkSession, data_dir: str) -> DataFrame:
