@@ -270,6 +270,7 @@ def _linear_search(prepared) -> selection.SearchResult:
         selection.rmse_evaluator("target"),
         folds=5,
         label="target",
+        budget="maxIter",
     )
 
 
@@ -281,6 +282,7 @@ def _logistic_search(prepared) -> selection.SearchResult:
         selection.auc_evaluator("label"),
         folds=5,
         label="label",
+        budget="maxIter",
     )
 
 
