@@ -22,7 +22,8 @@ from tarmac.models.common import small_frame, with_vectors
 from tarmac.operators import encoding, metrics
 from tarmac.operators.splitting import with_folds
 from tarmac.plans import preparation
-from tarmac.sources.models import load_model, model_exists, save_model
+from tarmac.sources import tables, versioned
+from tarmac.sources.models import load_model, save_model
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,9 @@ GBT_GRID = {
     "stepSize": [0.01, 0.1],
 }
 
+# Part of the key of published search results; change it when the search method changes.
+SEARCH_VERSION = "cv-keyed-folds-1"
+
 LINEAR_COLUMNS = [
     ("maxIter", "max_iter", "int"),
     ("regParam", "reg_param", "double"),
@@ -262,6 +266,31 @@ def gbt_duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- searches
 
 
+def _remembered_search(spark, data_dir, name, grid, columns, metric, compute) -> selection.SearchResult:
+    """Run a parameter search once per input version and reuse its published result.
+
+    Searches are the most expensive jobs here; the candidates table is published
+    under a key made of the input files' metadata, the grid and the search
+    name, so jobs that need the same search (the study, the tuned comparison,
+    the winner selection) share one run, and a changed input starts a new one.
+    """
+    key = workspace.input_tag(
+        workspace.data_fingerprint(spark, tables.table_path(data_dir, "flight_records")),
+        name,
+        repr(sorted(grid.items())),
+        SEARCH_VERSION,
+    )
+    folder = workspace.job_folder(spark, "searches", name, key)
+    published = versioned.read_version(spark, folder)
+    if published is not None:
+        rows = published.collect()
+        points = [{p: r[c] for p, c, _ in columns} for r in rows]
+        return selection.SearchResult(points, [r[metric] for r in rows], metric)
+    result = compute()
+    versioned.write_version(result.frame(spark, columns, metric), folder, 1)
+    return result
+
+
 def _linear_search(prepared) -> selection.SearchResult:
     return selection.cross_validate(
         prepared.train(),
@@ -287,32 +316,49 @@ def _logistic_search(prepared) -> selection.SearchResult:
 
 
 def _gbt_search(prepared) -> selection.SearchResult:
-    return selection.cross_validate(
+    return selection.cross_validate_boosting(
         prepared.train(),
-        classifiers.gbt_estimator(),
+        classifiers.gbt_estimator,
         GBT_GRID,
-        selection.auc_evaluator("label"),
         folds=3,
         label="label",
     )
 
 
+def linear_search(spark: SparkSession, data_dir: str, prepared=None) -> selection.SearchResult:
+    def compute():
+        return _linear_search(prepared or preparation.prepare_regression(spark, data_dir))
+
+    return _remembered_search(spark, data_dir, "linear", LINEAR_GRID, LINEAR_COLUMNS, "mean_rmse", compute)
+
+
+def logistic_search(spark: SparkSession, data_dir: str, prepared=None) -> selection.SearchResult:
+    def compute():
+        return _logistic_search(prepared or preparation.prepare_classification(spark, data_dir))
+
+    return _remembered_search(spark, data_dir, "logistic", LOGISTIC_GRID, LOGISTIC_COLUMNS, "mean_auc", compute)
+
+
+def gbt_search(spark: SparkSession, data_dir: str, prepared=None) -> selection.SearchResult:
+    def compute():
+        return _gbt_search(prepared or preparation.prepare_classification(spark, data_dir))
+
+    return _remembered_search(spark, data_dir, "gbt", GBT_GRID, GBT_COLUMNS, "mean_auc", compute)
+
+
 def grid_search_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 5-fold RMSE of all 90 elastic-net settings for duration."""
-    result = _linear_search(preparation.prepare_regression(spark, data_dir))
-    return result.frame(spark, LINEAR_COLUMNS, "mean_rmse")
+    return linear_search(spark, data_dir).frame(spark, LINEAR_COLUMNS, "mean_rmse")
 
 
 def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 5-fold AUC of all 27 penalised logistic settings."""
-    result = _logistic_search(preparation.prepare_classification(spark, data_dir))
-    return result.frame(spark, LOGISTIC_COLUMNS, "mean_auc")
+    return logistic_search(spark, data_dir).frame(spark, LOGISTIC_COLUMNS, "mean_auc")
 
 
 def grid_search_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold AUC of 24 boosted-tree settings."""
-    result = _gbt_search(preparation.prepare_classification(spark, data_dir))
-    return result.frame(spark, GBT_COLUMNS, "mean_auc")
+    return gbt_search(spark, data_dir).frame(spark, GBT_COLUMNS, "mean_auc")
 
 
 def _best_linear(result: selection.SearchResult, order) -> dict:
@@ -341,7 +387,7 @@ def _test_rmse(model, prepared) -> float:
 def select_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best linear setting, refitted on all training rows, with its test RMSE."""
     prepared = preparation.prepare_regression(spark, data_dir)
-    best = _best_linear(_linear_search(prepared), SELECT_BEST_ORDER)
+    best = _best_linear(linear_search(spark, data_dir, prepared), SELECT_BEST_ORDER)
     model = _refit_linear(prepared, best)
     row = (
         int(best["maxIter"]), float(best["regParam"]), float(best["elasticNetParam"]), bool(best["fitIntercept"]),
@@ -355,8 +401,8 @@ def select_best(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tuned_logistic(prepared):
-    result = _logistic_search(prepared)
+def _tuned_logistic(spark, data_dir, prepared):
+    result = logistic_search(spark, data_dir, prepared)
     i = selection.pick_best(
         result.grid, result.metrics, True, [("regParam", True), ("elasticNetParam", True), ("maxIter", False)]
     )
@@ -367,8 +413,8 @@ def _tuned_logistic(prepared):
     return best, model, result
 
 
-def _tuned_gbt(prepared):
-    result = _gbt_search(prepared)
+def _tuned_gbt(spark, data_dir, prepared):
+    result = gbt_search(spark, data_dir, prepared)
     i = selection.pick_best(result.grid, result.metrics, True, [("maxIter", True), ("maxDepth", True), ("maxBins", True), ("stepSize", False)])
     best = result.grid[i]
     model = classifiers.fit_gbt(prepared.train(), **best)
@@ -383,7 +429,7 @@ def logistic_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default against tuned logistic regression by test AUC; all candidates are written."""
     prepared = preparation.prepare_classification(spark, data_dir)
     default = classifiers.fit_logistic(prepared.train())
-    best, tuned, result = _tuned_logistic(prepared)
+    best, tuned, result = _tuned_logistic(spark, data_dir, prepared)
     result.frame(spark, LOGISTIC_COLUMNS, "mean_auc").write.parquet(workspace.run_folder(spark, "logistic_study") + "/candidates")
     rows = [
         ("default", 100, 0.0, 0.0, _auc(default, prepared.test())),
@@ -396,7 +442,7 @@ def gbt_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default against tuned boosted trees by test AUC; candidates and importances are written."""
     prepared = preparation.prepare_classification(spark, data_dir)
     default = classifiers.fit_gbt(prepared.train())
-    best, tuned, result = _tuned_gbt(prepared)
+    best, tuned, result = _tuned_gbt(spark, data_dir, prepared)
     folder = workspace.run_folder(spark, "gbt_study")
     result.frame(spark, GBT_COLUMNS, "mean_auc").write.parquet(folder + "/candidates")
     classifiers.feature_importances(default).withColumn("variant", F.lit("default")).unionByName(
@@ -416,8 +462,8 @@ def default_vs_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test AUC of default and tuned logistic and boosted-tree classifiers side by side."""
     prepared = preparation.prepare_classification(spark, data_dir)
     test = prepared.test()
-    _, tuned_lr, _ = _tuned_logistic(prepared)
-    _, tuned_gbt, _ = _tuned_gbt(prepared)
+    _, tuned_lr, _ = _tuned_logistic(spark, data_dir, prepared)
+    _, tuned_gbt, _ = _tuned_gbt(spark, data_dir, prepared)
     rows = [
         ("logistic", "default", _auc(classifiers.fit_logistic(prepared.train()), test)),
         ("logistic", "tuned", _auc(tuned_lr, test)),
@@ -456,7 +502,7 @@ def linear_study(
     """
     prepared = preparation.prepare_regression(spark, data_dir)
     rows = _penalty_rows(prepared)
-    result = _linear_search(prepared)
+    result = linear_search(spark, data_dir, prepared)
     folder = workspace.run_folder(spark, "linear_study")
     result.frame(spark, LINEAR_COLUMNS, "mean_rmse").write.parquet(folder + "/candidates")
     best = _best_linear(result, STUDY_ORDER)

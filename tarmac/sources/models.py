@@ -54,6 +54,8 @@ def save_model(model, path: str, overwrite: bool = False) -> str:
         raise FileExistsError(f"a model is already saved at {path}; pass overwrite=True to replace it")
     number = (versions[-1][0] + 1) if versions else 1
     target = f"{path.rstrip('/')}/v{number:06d}"
+    if not isinstance(model, PipelineModel):
+        model = PipelineModel(stages=[model])
     model.write().save(target)
     fs, _, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, _DONE)).close()

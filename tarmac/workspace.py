@@ -61,3 +61,25 @@ def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return job_folder(spark, job, "runs", new_run_id())
+
+
+def data_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A tag that changes whenever a file under ``paths`` is added, resized or rewritten.
+
+    Built from file-system metadata only (names, lengths, modification times),
+    so it costs a listing, not a scan.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
