@@ -13,20 +13,20 @@ from tarmac.streaming import jobs
 
 
 def _stage_records(spark, small_dir, folder, parts):
-    """Copy slices of the flight records into ``folder/flight_records.parquet/`` as separate files."""
-    records = tables.flight_records(spark, small_dir)
-    ids = records.select("record_id").distinct().orderBy("record_id").collect()
-    cuts = [ids[len(ids) * k // parts].record_id for k in range(1, parts)]
+    """Copy the flight records, in their delivered order, into ``parts`` consecutive files."""
+    records = tables.flight_records(spark, small_dir).withColumn("pos_in_file", F.monotonically_increasing_id())
+    positions = [r.pos_in_file for r in records.select("pos_in_file").orderBy("pos_in_file").collect()]
+    cuts = [positions[len(positions) * k // parts] for k in range(1, parts)]
     bounds = [None, *cuts, None]
     target = os.path.join(folder, "flight_records.parquet")
     for k in range(parts):
         lo, hi = bounds[k], bounds[k + 1]
         part = records
         if lo is not None:
-            part = part.where(F.col("record_id") >= lo)
+            part = part.where(F.col("pos_in_file") >= lo)
         if hi is not None:
-            part = part.where(F.col("record_id") < hi)
-        part.coalesce(1).write.mode("append").parquet(target)
+            part = part.where(F.col("pos_in_file") < hi)
+        part.drop("pos_in_file").coalesce(1).write.mode("append").parquet(target)
     return target
 
 
