@@ -113,19 +113,20 @@ def _score_ranges(per_score: DataFrame, score: str, by: Sequence[str], ranges: i
     return [tuple(r[c] for c in by) + (sorted(set(r["bounds"] or [])),) for r in table.collect()]
 
 
-def roc_auc(
+def ranked_scores(
     scored: DataFrame,
     label: str = "label",
     score: str = "score",
     by: Sequence[str] = (),
     ranges: int | None = None,
 ) -> DataFrame:
-    """Exact area under the ROC curve, tied scores counting one half.
+    """One row per group of ``by`` and distinct score with class counts at and below it.
 
-    ``auc = sum over distinct scores of pos * (neg_below + neg / 2) / (P * N)``,
-    per group of ``by``; NULL when a group lacks either class.  Work is spread
-    over ``ranges`` score ranges per group, so neither a popular group nor a
-    popular score lands in a single task.
+    Columns: ``by..., score, pos, neg, pos_below, neg_below`` where the ``_below``
+    counts cover rows of the group with a strictly lower score.  The running
+    counts are computed per score range (a window over one range) plus the
+    totals of the lower ranges (a table of ``groups x ranges`` rows), so no task
+    ever holds a whole group.
     """
     by = list(by)
     spark = scored.sparkSession
@@ -150,25 +151,50 @@ def roc_auc(
         )
     no_bounds = F.array().cast("array<double>")
     ranged = ranged.withColumn("rng", F.size(F.filter(F.coalesce("bounds", no_bounds), lambda b: b < s)))
+    earlier = Window.partitionBy(*by).orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*by, "rng")
-        .agg(F.sum("neg").alias("rng_neg"))
-        .withColumn(
-            "neg_before_rng",
-            F.coalesce(
-                F.sum("rng_neg").over(
-                    Window.partitionBy(*by).orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
+        .agg(F.sum("pos").alias("rng_pos"), F.sum("neg").alias("rng_neg"))
+        .select(
+            *by,
+            "rng",
+            F.coalesce(F.sum("rng_pos").over(earlier), F.lit(0)).alias("pos_before_rng"),
+            F.coalesce(F.sum("rng_neg").over(earlier), F.lit(0)).alias("neg_before_rng"),
         )
-        .drop("rng_neg")
     )
     inside = Window.partitionBy(*by, "rng").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranged.withColumn("neg_before", F.coalesce(F.sum("neg").over(inside), F.lit(0))).join(
-        F.broadcast(offsets), by + ["rng"], "inner"
+    ranked = (
+        ranged.withColumn("pos_in", F.coalesce(F.sum("pos").over(inside), F.lit(0)))
+        .withColumn("neg_in", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
+        .join(F.broadcast(offsets), by + ["rng"], "inner")
     )
-    wins = F.col("pos") * (F.col("neg_before_rng") + F.col("neg_before") + F.col("neg") / 2.0)
+    return ranked.select(
+        *by,
+        score,
+        "pos",
+        "neg",
+        (F.col("pos_before_rng") + F.col("pos_in")).alias("pos_below"),
+        (F.col("neg_before_rng") + F.col("neg_in")).alias("neg_below"),
+    )
+
+
+def roc_auc(
+    scored: DataFrame,
+    label: str = "label",
+    score: str = "score",
+    by: Sequence[str] = (),
+    ranges: int | None = None,
+) -> DataFrame:
+    """Exact area under the ROC curve, tied scores counting one half.
+
+    ``auc = sum over distinct scores of pos * (neg_below + neg / 2) / (P * N)``,
+    per group of ``by``; NULL when a group lacks either class.  Work is spread
+    over score ranges (see :func:`ranked_scores`), so neither a popular group
+    nor a popular score lands in a single task.
+    """
+    by = list(by)
+    ranked = ranked_scores(scored, label, score, by, ranges)
+    wins = F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)
     aggs = [
         F.sum(wins.cast("double")).alias("_wins"),
         F.sum("pos").alias("_p"),
@@ -182,6 +208,24 @@ def roc_auc(
     return totals.select(*by, auc.alias("auc"))
 
 
+def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", ranges: int | None = None) -> DataFrame:
+    """The exact ROC curve: one point per distinct score used as a threshold.
+
+    A row is predicted positive when its score is at least ``threshold``;
+    ``tpr`` and ``fpr`` are the shares of positives and negatives so predicted.
+    NULL rates when a class is absent.
+    """
+    ranked = ranked_scores(scored, label, score, (), ranges)
+    totals = ranked.agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    joined = one_row_join(ranked, totals)
+    return joined.select(
+        F.col(score).cast("double").alias("threshold"),
+        F.try_divide((F.col("_p") - F.col("pos_below")).cast("double"), F.col("_p")).alias("tpr"),
+        F.try_divide((F.col("_n") - F.col("neg_below")).cast("double"), F.col("_n")).alias("fpr"),
+        (F.col("pos") + F.col("neg")).alias("rows"),
+    )
+
+
 def roc_auc_binned(scored: DataFrame, label: str = "label", score: str = "score", bins: int = 1000) -> DataFrame:
     """ROC area from at most ``bins`` score bins, Spark's evaluator default.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -192,7 +193,7 @@ def _linear_report(spark: SparkSession, data_dir: str, with_zero_flag: bool, wit
 
 def linear_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients for duration on the one-hot inputs, with the intercept."""
-    return _linear_report(spark, data_dir, False, True)
+    return _linear_report(spark, data_dir, False, True, max_iter=1000)
 
 
 def linear_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,7 +526,7 @@ def linear_study(
 def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Save the least-squares duration model with its encoders, load it back, score both ways."""
     prepared = preparation.prepare_regression(spark, data_dir)
-    model = regressors.fit_linear(prepared.train())
+    model = regressors.fit_linear(prepared.train(), max_iter=1000)
     pipeline = duration_pipeline(prepared.encoders, model)
     model_dir = model_dir or workspace.run_folder(spark, "model_save_reload") + "/model"
     save_model(pipeline, model_dir)
@@ -535,3 +536,42 @@ def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None
     saved = pipeline.transform(rows).select("record_id", F.col("prediction").alias("prediction_saved"))
     again = loaded.transform(rows).select("record_id", F.col("prediction").alias("prediction_loaded"))
     return saved.join(again, "record_id")
+
+
+# ---------------------------------------------------------------- model diagnostics
+
+
+def logistic_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact ROC curve of the default logistic model on the test rows.
+
+    One point per distinct class-1 probability used as a threshold:
+    ``threshold, tpr, fpr, rows``.  It is the curve whose area the studies report.
+    """
+    prepared = preparation.prepare_classification(spark, data_dir)
+    scored = classifiers.score(classifiers.fit_logistic(prepared.train()), prepared.test())
+    return metrics.roc_curve(scored, score="probability")
+
+
+def calibration_by_decile(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
+    """Predicted against observed late share per probability decile of the default logistic model.
+
+    Test rows are cut into ``buckets`` groups of about equal size by predicted
+    class-1 probability (approximate quantiles); each row of the result gives
+    the group's rows, mean predicted probability and observed share of late
+    departures.  A well-calibrated model has the two shares close in every group.
+    """
+    prepared = preparation.prepare_classification(spark, data_dir)
+    scored = classifiers.score(classifiers.fit_logistic(prepared.train()), prepared.test())
+    cutter = QuantileDiscretizer(
+        numBuckets=buckets, inputCol="probability", outputCol="decile", relativeError=1e-4, handleInvalid="keep"
+    ).fit(scored)
+    return (
+        cutter.transform(scored)
+        .groupBy("decile")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(F.col("label").cast("double")).alias("late_share"),
+        )
+        .select(F.col("decile").cast("int").alias("decile"), "rows", "mean_probability", "late_share")
+    )

@@ -44,3 +44,13 @@ def test_csv_files_read_with_schema_and_na(spark, scratch_dir):
     rows = feed.read_csv_files(spark, path).collect()
     assert rows[0].delay is None and rows[0].depart == 9.32
     assert rows[1].mon is None and rows[1].carrier is None and rows[1].mile is None
+
+
+def test_feed_ingest_accounts_for_every_line(spark, small_dir):
+    from tarmac.plans import ingest
+    from tarmac.sources import tables
+
+    run = ingest.run_feed_ingest(spark, small_dir)
+    c = run.counts
+    assert c["parsed"] + c["ignored"] + c["quarantined"] == c["read"] == tables.flight_feed(spark, small_dir).count()
+    assert run.parsed.count() == c["parsed"] and run.quarantine.count() == c["quarantined"]

@@ -91,3 +91,19 @@ def test_rmse(spark):
     df = spark.createDataFrame([(10.0, 11.0), (20.0, 13.0)], "actual double, prediction double")
     assert metrics.rmse(df, "actual").first().rmse == pytest.approx(5.0)
     assert metrics.rmse(df.limit(0), "actual").first().rmse is None
+
+
+def test_roc_curve_points_and_area(spark):
+    rng = random.Random(4)
+    rows = [(rng.randint(0, 1), float(rng.randint(0, 20))) for _ in range(300)]
+    df = spark.createDataFrame(rows, "label int, score double")
+    curve = sorted(metrics.roc_curve(df, ranges=4).collect(), key=lambda r: -r.threshold)
+    pos = sum(l for l, _ in rows)
+    neg = len(rows) - pos
+    for r in curve:
+        assert r.tpr == pytest.approx(sum(1 for l, s in rows if l == 1 and s >= r.threshold) / pos)
+        assert r.fpr == pytest.approx(sum(1 for l, s in rows if l == 0 and s >= r.threshold) / neg)
+    xs = [0.0] + [r.fpr for r in curve]
+    ys = [0.0] + [r.tpr for r in curve]
+    area = sum((xs[i] - xs[i - 1]) * (ys[i] + ys[i - 1]) / 2 for i in range(1, len(xs)))
+    assert area == pytest.approx(brute_auc(rows), abs=1e-12)
