@@ -184,26 +184,31 @@ def cross_validated_metrics(spark: SparkSession, data_dir: str, folds: int = 5)
 # ---------------------------------------------------------------- regression fits
 
 
+# Coefficient reports solve to the optimum: penalised fits iterate on the driver over the
+# normal equations (no data passes), so a tight tolerance costs no cluster time.
+EXACT_FIT = {"max_iter": 20000, "tol": 1e-15}
+
+
 def _linear_report(spark: SparkSession, data_dir: str, with_zero_flag: bool, with_intercept: bool, **params) -> DataFrame:
     prepared = preparation.prepare_regression(spark, data_dir)
-    model = regressors.fit_linear(prepared.train(), **params)
+    model = regressors.fit_linear(prepared.train(), **{**EXACT_FIT, **params})
     names = regressors.regression_feature_names(prepared.encoders)
     return regressors.linear_coefficients(model, names, with_zero_flag=with_zero_flag, with_intercept=with_intercept)
 
 
 def linear_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients for duration on the one-hot inputs, with the intercept."""
-    return _linear_report(spark, data_dir, False, True, max_iter=1000)
+    return _linear_report(spark, data_dir, False, True)
 
 
 def linear_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """L1-penalised (penalty 1) duration coefficients and which of them vanish."""
-    return _linear_report(spark, data_dir, True, True, reg_param=1.0, elastic_net=1.0, max_iter=1000)
+    return _linear_report(spark, data_dir, True, True, reg_param=1.0, elastic_net=1.0)
 
 
 def linear_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-penalised (penalty 1) duration coefficients."""
-    return _linear_report(spark, data_dir, False, True, reg_param=1.0, elastic_net=0.0, max_iter=1000)
+    return _linear_report(spark, data_dir, False, True, reg_param=1.0, elastic_net=0.0)
 
 
 def linear_elastic_net_fit(
@@ -211,13 +216,13 @@ def linear_elastic_net_fit(
 ) -> DataFrame:
     """Mixed L1/L2 penalised duration coefficients for one point of the search grid."""
     return _linear_report(
-        spark, data_dir, False, True, reg_param=reg_param, elastic_net=elastic_net, fit_intercept=fit_intercept, max_iter=1000
+        spark, data_dir, False, True, reg_param=reg_param, elastic_net=elastic_net, fit_intercept=fit_intercept
     )
 
 
 def coefficient_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lasso coefficient for duration with a flag for the discarded (exactly zero) ones."""
-    return _linear_report(spark, data_dir, True, False, reg_param=1.0, elastic_net=1.0, max_iter=1000)
+    return _linear_report(spark, data_dir, True, False, reg_param=1.0, elastic_net=1.0)
 
 
 PENALTY_VARIANTS = (
@@ -232,8 +237,8 @@ def _penalty_rows(prepared, variants=PENALTY_VARIANTS) -> list[tuple]:
     train = _persisted(prepared.train())
     rows = []
     for name, reg, alpha in variants:
-        model = regressors.fit_linear(train, reg_param=reg, elastic_net=alpha, max_iter=1000)
-        test_rmse = metrics.rmse(model.transform(_vectors(prepared.test())), "target").first()["rmse"]
+        model = regressors.fit_linear(train, reg_param=reg, elastic_net=alpha, **EXACT_FIT)
+        test_rmse = metrics.rmse(model.transform(prepared.test()), "target").first()["rmse"]
         rows.append((name, reg, alpha, True, test_rmse, regressors.zero_coefficients(model)))
     train.unpersist()
     return rows
@@ -382,7 +387,7 @@ def _refit_linear(prepared, best: dict):
 
 
 def _test_rmse(model, prepared) -> float:
-    return metrics.rmse(model.transform(_vectors(prepared.test())), "target").first()["rmse"]
+    return metrics.rmse(model.transform(prepared.test()), "target").first()["rmse"]
 
 
 def select_best(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,12 +482,12 @@ def default_vs_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- persisted duration model
 
 
-def duration_pipeline(encoders: PipelineModel, model) -> PipelineModel:
-    """Encoders, the regression assembler and a fitted model as one scoring pipeline.
+def duration_pipeline(encoders: PipelineModel, fit: regressors.LinearFit) -> PipelineModel:
+    """Encoders, the regression assembler and a fitted linear model as one scoring pipeline.
 
     It takes clean rows (raw ``carrier``, ``org``, ``km``...) and adds ``prediction``.
     """
-    return PipelineModel(stages=[*encoders.stages, encoding.regression_assembler("features"), model])
+    return PipelineModel(stages=[*encoders.stages, encoding.regression_assembler("features"), *fit.stages])
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> str:
@@ -526,7 +531,7 @@ def linear_study(
 def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Save the least-squares duration model with its encoders, load it back, score both ways."""
     prepared = preparation.prepare_regression(spark, data_dir)
-    model = regressors.fit_linear(prepared.train(), max_iter=1000)
+    model = regressors.fit_linear(prepared.train())
     pipeline = duration_pipeline(prepared.encoders, model)
     model_dir = model_dir or workspace.run_folder(spark, "model_save_reload") + "/model"
     save_model(pipeline, model_dir)

@@ -125,3 +125,38 @@ def test_published_search_is_reused_only_for_the_same_input(spark, small_dir, sc
     first = sorted(modelling.grid_search_logistic(spark, small_dir).collect())
     second = sorted(modelling.grid_search_logistic(spark, small_dir).collect())
     assert first == second and len(first) == 2 and len(calls) == 1
+
+
+def _coordinate_descent(z, yc, l1, l2, sweeps=5000):
+    """Reference elastic-net solver on standardised inputs (test only)."""
+    n, d = z.shape
+    v = np.zeros(d)
+    r = yc.copy()
+    zz = (z * z).sum(0) / n
+    for _ in range(sweeps):
+        biggest = 0.0
+        for j in range(d):
+            rho = z[:, j] @ r / n + zz[j] * v[j]
+            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (zz[j] + l2)
+            if new != v[j]:
+                r -= z[:, j] * (new - v[j])
+                biggest = max(biggest, abs(new - v[j]))
+                v[j] = new
+        if biggest < 1e-13:
+            break
+    return v
+
+
+def test_lasso_matches_coordinate_descent(spark, small_dir, regression_set):
+    x, y = _train_matrix(regression_set)
+    constant = np.ptp(x, axis=0) == 0
+    xs = x[:, ~constant]
+    sd = xs.std(0)
+    z = (xs - xs.mean(0)) / sd
+    v = _coordinate_descent(z, y - y.mean(), 1.0, 0.0)
+    want = np.zeros(x.shape[1])
+    want[~constant] = v / sd
+    got = {r.position: r for r in modelling.linear_lasso_fit(spark, small_dir).collect()}
+    coefs = np.array([got[i].coefficient for i in range(x.shape[1])])
+    assert np.allclose(coefs, want, atol=1e-4)
+    assert [got[i].is_zero for i in range(x.shape[1])] == list(want == 0.0)

@@ -60,7 +60,7 @@ def test_pick_best_applies_tolerance_then_order():
 
 
 def test_saved_model_refuses_overwrite_and_versions(spark, regression_rows, scratch_dir):
-    model = regressors.fit_linear(regression_rows)
+    model = regressors.fit_linear(regression_rows).model
     path = os.path.join(scratch_dir, "model")
     save_model(model, path)
     with pytest.raises(FileExistsError):
