@@ -3,8 +3,9 @@
 One pass classifies every line and writes a single table partitioned by
 outcome: the ``outcome=parsed`` partition is the parsed flight table, the
 ``outcome=quarantined`` partition keeps malformed lines with file, line number
-and reason.  Counts of lines read, parsed, ignored and quarantined are logged
-and returned with the run.
+and reason, and ``outcome=ignored`` records the skipped headers, comments and
+empty lines.  Counts of lines read, parsed, ignored and quarantined are then
+read from the written table (Parquet footers), not by parsing again.
 """
 
 from __future__ import annotations
@@ -36,14 +37,14 @@ def run_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     lines = tables.flight_feed(spark, data_dir)
     classified = feed.parse_lines(lines)
     (
-        classified.where(F.col("outcome") != feed.IGNORED)
-        .select(*PARSED_COLUMNS, "reason", "line", "outcome")
+        classified.select(*PARSED_COLUMNS, "reason", "line", "outcome")
         .write.partitionBy("outcome")
         .parquet(path)
     )
+    written = spark.read.parquet(path)
     by_outcome = {
         r["outcome"]: r["n"]
-        for r in classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     counts = {
         "read": sum(by_outcome.values()),
@@ -52,7 +53,6 @@ def run_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
         "quarantined": by_outcome.get(feed.QUARANTINED, 0),
     }
     log.info("flight_csv_ingest %s: %s", path, counts)
-    written = spark.read.parquet(path)
     parsed = written.where(F.col("outcome") == feed.PARSED).select(*PARSED_COLUMNS)
     quarantine = written.where(F.col("outcome") == feed.QUARANTINED).select("file_name", "line_no", "reason", "line")
     return IngestRun(parsed, quarantine, counts, path)

@@ -13,14 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import workspace
 from tarmac.functions.columns import late_label, miles_to_km
 from tarmac.operators import cleaning, encoding, splitting
-from tarmac.sources import tables
-from tarmac.sources.models import save_model
+from tarmac.sources import tables, versioned
+from tarmac.sources.models import load_model, save_model
 
 log = logging.getLogger(__name__)
 
@@ -366,8 +367,9 @@ class PreparedSet:
     """A written training set and the encoders fitted to build it.
 
     ``table`` has ``record_id``, the target (``label`` or ``target``),
-    ``features`` as ``ARRAY<DOUBLE>`` and ``split``; ``encoders`` turns clean
-    rows into the same features again.
+    ``features`` as an ML vector and ``split``; ``encoders`` turns clean rows
+    into the same features again.  Vectors are stored as written by the
+    assembler, so a one-hot row keeps only its few non-zero slots on disk.
     """
 
     table: DataFrame
@@ -393,7 +395,7 @@ def build_classification_set(clean_rows: DataFrame) -> tuple[DataFrame, Pipeline
     indexer = encoding.fit_category_index(clean_rows)
     indexed = indexer.transform(clean_rows)
     table = splitting.with_split(indexed).select(
-        "record_id", "label", encoding.classification_features(), "split"
+        "record_id", "label", array_to_vector(encoding.classification_features()).alias("features"), "split"
     )
     return table, PipelineModel(stages=[indexer])
 
@@ -405,39 +407,80 @@ def build_regression_set(clean_rows: DataFrame) -> tuple[DataFrame, PipelineMode
     table = splitting.with_split(assembled).select(
         "record_id",
         F.col("duration").cast("double").alias("target"),
-        encoding.as_array("vec").alias("features"),
+        F.col("vec").alias("features"),
         "split",
     )
     return table, encoders
 
 
-def write_prepared(spark: SparkSession, job: str, table: DataFrame, encoders: PipelineModel, output_dir: str | None) -> PreparedSet:
-    path = output_dir or workspace.run_folder(spark, job)
+def _write_set(table: DataFrame, encoders: PipelineModel, path: str) -> None:
     table.write.parquet(path + "/rows")
     save_model(encoders, path + "/encoders")
+
+
+def _read_set(spark: SparkSession, path: str) -> PreparedSet:
+    return PreparedSet(spark.read.parquet(path + "/rows"), load_model(path + "/encoders"), path)
+
+
+def write_prepared(spark: SparkSession, job: str, table: DataFrame, encoders: PipelineModel, output_dir: str | None) -> PreparedSet:
+    """Write a prepared set (rows and encoders) to ``output_dir`` or a fresh run folder."""
+    path = output_dir or workspace.run_folder(spark, job)
+    _write_set(table, encoders, path)
     return PreparedSet(spark.read.parquet(path + "/rows"), encoders, path)
 
 
+# Part of the key of published training sets; change it when the preparation changes.
+PREPARATION_VERSION = "keyed-split-43-1"
+
+
+def _published(spark: SparkSession, data_dir: str, kind: str, build) -> PreparedSet:
+    """The training set of ``kind`` for the current version of ``data_dir``'s records.
+
+    The set is built and written once per input version and then shared by every
+    model job, so the scan, deduplication, dictionary fit and feature assembly are
+    not repeated per job; a changed input file gives a new key and a new set.
+    """
+    key = workspace.input_tag(
+        workspace.data_fingerprint(spark, tables.table_path(data_dir, "flight_records")), kind, PREPARATION_VERSION
+    )
+    folder = workspace.job_folder(spark, "prepared", kind, key)
+    done = versioned.latest_folder(spark, folder)
+    if done is None:
+        table, encoders = build(clean(spark, data_dir))
+        done = versioned.publish_folder(spark, folder, 1, lambda target: _write_set(table, encoders, target))
+    return _read_set(spark, done)
+
+
 def prepare_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> PreparedSet:
-    """Build and write the classification set; the written copy feeds every fit."""
-    table, encoders = build_classification_set(clean(spark, data_dir))
-    return write_prepared(spark, "prepare_classification_set", table, encoders, output_dir)
+    """The written classification set; it feeds every classifier fit.
+
+    With ``output_dir`` the set is written there; otherwise the set published for
+    this input version is used, building it first if needed.
+    """
+    if output_dir:
+        table, encoders = build_classification_set(clean(spark, data_dir))
+        return write_prepared(spark, "prepare_classification_set", table, encoders, output_dir)
+    return _published(spark, data_dir, "classification", build_classification_set)
 
 
 def prepare_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> PreparedSet:
-    """Build and write the regression set; the written copy feeds every fit."""
-    table, encoders = build_regression_set(clean(spark, data_dir))
-    return write_prepared(spark, "prepare_regression_set", table, encoders, output_dir)
+    """The written regression set; it feeds every regressor fit (see :func:`prepare_classification`)."""
+    if output_dir:
+        table, encoders = build_regression_set(clean(spark, data_dir))
+        return write_prepared(spark, "prepare_regression_set", table, encoders, output_dir)
+    return _published(spark, data_dir, "regression", build_regression_set)
 
 
 def prepare_classification_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the classification set with its split and dictionaries; return its rows."""
-    return prepare_classification(spark, data_dir).table.select("record_id", "label", "features", "split")
+    table = prepare_classification(spark, data_dir).table
+    return table.select("record_id", "label", encoding.as_array("features").alias("features"), "split")
 
 
 def prepare_regression_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the regression set with its split and encoders; return its rows."""
-    return prepare_regression(spark, data_dir).table.select("record_id", "target", "features", "split")
+    table = prepare_regression(spark, data_dir).table
+    return table.select("record_id", "target", encoding.as_array("features").alias("features"), "split")
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -447,4 +490,6 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     small final merge.
     """
     table, _ = build_classification_set(clean(spark, data_dir))
-    return table.orderBy("record_id").limit(n).select("record_id", "features", "label")
+    return table.orderBy("record_id").limit(n).select(
+        "record_id", encoding.as_array("features").alias("features"), "label"
+    )

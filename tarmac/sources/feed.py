@@ -49,55 +49,60 @@ IGNORED = "ignored"
 QUARANTINED = "quarantined"
 
 
-def _field(fields: Column, i: int) -> Column:
-    """Field ``i``; empty text or exactly 'NA' means missing (NULL)."""
-    raw = F.element_at(fields, i + 1)
-    return F.when((raw == "") | (raw == "NA"), F.lit(None).cast("string")).otherwise(raw)
-
-
-def _typed(text: Column, sql_type: str) -> tuple[Column, Column]:
-    """(value, ok) for one field: ok is false when present but not of the type."""
-    if sql_type == "string":
-        return text, F.lit(True)
-    pattern = INTEGER_PATTERN if sql_type == "int" else DECIMAL_PATTERN
-    value = text.try_cast(sql_type)
-    ok = text.isNull() | (text.rlike(pattern) & value.isNotNull())
-    return value, ok
-
-
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Classify and parse feed lines.
 
     Adds ``outcome`` (parsed, ignored, quarantined), ``reason`` (why a line was
     ignored or quarantined) and the ten typed columns (NULL unless parsed).
+    The work is staged -- clean text, split fields, typed values with validity
+    flags, reason -- so each field is split and checked once per line.
     """
-    text = F.regexp_replace(F.col(line), "\r$", "")
-    fields = F.split(text, ",", -1)
-    typed = {}
-    first_bad = None
+    keep = lines.columns
+    text = lines.withColumn("__text", F.regexp_replace(F.col(line), "\r$", ""))
+    split = text.withColumn("__fields", F.split(F.col("__text"), ",", -1))
+    raw = []
     for i, name in enumerate(FEED_COLUMNS):
-        value, ok = _typed(_field(fields, i), FEED_TYPES[name])
-        typed[name] = value
-        first_bad = F.when(~ok, F.lit(f"bad_{name}")) if first_bad is None else first_bad.when(~ok, F.lit(f"bad_{name}"))
-    bad_field = first_bad.otherwise(F.lit(None).cast("string"))
+        value = F.get(F.col("__fields"), i)
+        raw.append(F.when((value == "") | (value == "NA"), F.lit(None).cast("string")).otherwise(value).alias(f"__raw_{name}"))
+    fields = split.select(*keep, "__text", F.size("__fields").alias("__count"), *raw)
+    typed_cols, ok_cols = [], []
+    for name in FEED_COLUMNS:
+        r = F.col(f"__raw_{name}")
+        kind = FEED_TYPES[name]
+        if kind == "string":
+            typed_cols.append(r.alias(f"__val_{name}"))
+            ok_cols.append(F.lit(True).alias(f"__ok_{name}"))
+        else:
+            pattern = INTEGER_PATTERN if kind == "int" else DECIMAL_PATTERN
+            value = r.try_cast(kind)
+            typed_cols.append(value.alias(f"__val_{name}"))
+            ok_cols.append((r.isNull() | (r.rlike(pattern) & value.isNotNull())).alias(f"__ok_{name}"))
+    checked = fields.select(*keep, "__text", "__count", *typed_cols, *ok_cols)
+    bad = None
+    for name in FEED_COLUMNS:
+        cond = ~F.col(f"__ok_{name}")
+        bad = F.when(cond, F.lit(f"bad_{name}")) if bad is None else bad.when(cond, F.lit(f"bad_{name}"))
+    t = F.col("__text")
     reason = (
-        F.when(text == "", F.lit("empty"))
-        .when(text.startswith("#"), F.lit("comment"))
-        .when(F.lower(text) == HEADER, F.lit("header"))
-        .when(F.size(fields) != len(FEED_COLUMNS), F.lit("field_count"))
-        .otherwise(bad_field)
+        F.when(t == "", F.lit("empty"))
+        .when(t.startswith("#"), F.lit("comment"))
+        .when(F.lower(t) == HEADER, F.lit("header"))
+        .when(F.col("__count") != len(FEED_COLUMNS), F.lit("field_count"))
+        .otherwise(bad.otherwise(F.lit(None).cast("string")))
     )
+    reasoned = checked.withColumn("reason", reason)
     outcome = (
-        F.when(reason.isin("empty", "comment", "header"), F.lit(IGNORED))
-        .when(reason.isNotNull(), F.lit(QUARANTINED))
+        F.when(F.col("reason").isin("empty", "comment", "header"), F.lit(IGNORED))
+        .when(F.col("reason").isNotNull(), F.lit(QUARANTINED))
         .otherwise(F.lit(PARSED))
     )
-    parsed = outcome == PARSED
-    return lines.select(
-        "*",
-        outcome.alias("outcome"),
-        reason.alias("reason"),
-        *[F.when(parsed, v).alias(n) for n, v in typed.items()],
+    judged = reasoned.withColumn("outcome", outcome)
+    parsed = F.col("outcome") == PARSED
+    return judged.select(
+        *keep,
+        "outcome",
+        "reason",
+        *[F.when(parsed, F.col(f"__val_{n}")).alias(n) for n in FEED_COLUMNS],
     )
 
 

@@ -63,19 +63,32 @@ def latest_before(spark: SparkSession, path: str, version: int) -> int | None:
     return max(older) if older else None
 
 
-def write_version(df: DataFrame, path: str, version: int) -> str:
-    """Write ``df`` as snapshot ``version`` unless that snapshot is already complete.
+def latest_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version at ``path``, or None."""
+    found = _complete(spark, path)
+    return found[max(found)] if found else None
 
-    A version's content is a function of its inputs, so a replay that finds the
-    version complete does nothing; one that finds only a crashed attempt writes a
-    new attempt beside it.
+
+def publish_folder(spark: SparkSession, path: str, version: int, write) -> str:
+    """Create version ``version`` at ``path`` by calling ``write(folder)``, then mark it complete.
+
+    Returns the existing folder instead when that version is already complete.
     """
-    spark = df.sparkSession
     found = _complete(spark, path)
     if version in found:
         return found[version]
     target = f"{path.rstrip('/')}/v{version:09d}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(target)
+    write(target)
     fs, _, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, _DONE)).close()
     return target
+
+
+def write_version(df: DataFrame, path: str, version: int) -> str:
+    """Write ``df`` as snapshot ``version`` unless that snapshot is already complete.
+
+    A version's content is a function of its inputs, so a replay that finds the
+    version complete does nothing; one that finds only a crashed attempt writes a
+    new attempt beside it.
+    """
+    return publish_folder(df.sparkSession, path, version, lambda target: df.write.parquet(target))

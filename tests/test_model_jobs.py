@@ -21,7 +21,7 @@ def regression_set(spark, small_dir):
 
 def _train_matrix(prepared):
     pdf = prepared.train().orderBy("record_id").toPandas()
-    return np.vstack(pdf.features.values), pdf.target.values
+    return np.vstack([v.toArray() for v in pdf.features]), pdf.target.values
 
 
 def test_ols_equals_numpy_least_squares(spark, small_dir, regression_set):
@@ -160,3 +160,12 @@ def test_lasso_matches_coordinate_descent(spark, small_dir, regression_set):
     coefs = np.array([got[i].coefficient for i in range(x.shape[1])])
     assert np.allclose(coefs, want, atol=1e-4)
     assert [got[i].is_zero for i in range(x.shape[1])] == list(want == 0.0)
+
+
+def test_training_set_is_published_once_per_input(spark, small_dir, scratch_dir):
+    first = preparation.prepare_classification(spark, small_dir)
+    second = preparation.prepare_classification(spark, small_dir)
+    assert first.path == second.path
+    own = preparation.prepare_classification(spark, small_dir, output_dir=scratch_dir + "/own")
+    assert own.path != first.path
+    assert sorted(own.table.collect()) == sorted(first.table.collect())
