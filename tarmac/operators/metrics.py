@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac import workspace
+
 
 def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Rows per (label, prediction) pair that occurs; absent pairs have no row."""
@@ -100,6 +102,21 @@ def rmse(scored: DataFrame, actual: str, prediction: str = "prediction") -> Data
     return scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder so the steps reading it do not recompute it.
+
+    The per-score counts feed the quantile cut, the range windows and the range
+    offsets; checkpointing them once keeps the scored input (often a whole
+    cleaning and scoring plan) from being evaluated three times and cuts the
+    lineage.  Without a configured shared folder the plan is returned as is.
+    """
+    try:
+        workspace.ensure_checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def _score_ranges(per_score: DataFrame, score: str, by: Sequence[str], ranges: int) -> list:
     """Approximate score quantiles per group: a short list of cut points per group.
 
@@ -133,7 +150,7 @@ def ranked_scores(
     if ranges is None:
         ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
     lab = F.col(label).cast("double")
-    per_score = (
+    per_score = _materialized(
         scored.where(F.col(label).isNotNull() & F.col(score).isNotNull())
         .groupBy(*by, score)
         .agg(F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg"))
