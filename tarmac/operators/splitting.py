@@ -28,13 +28,17 @@ def with_folds(df: DataFrame, k: int, key: str = "record_id", salt: str = FOLD_S
     return df.withColumn("fold", (keyed_hash(key, salt) % k).cast("int"))
 
 
-def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 43) -> DataFrame:
+def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 43, order_by: str = "record_id") -> DataFrame:
     """Seeded random split labelled 'train'/'test', for data without a stable key.
 
-    Membership is reproducible on the same layout only; prefer :func:`with_split`.
+    Like ``DataFrame.randomSplit`` it sorts each partition before drawing, so a
+    rerun on the same layout gives the same split; unlike two ``randomSplit``
+    branches it reads its input once.  Membership still depends on the
+    partitioning; prefer :func:`with_split` when a key exists.
     """
-    train, test = df.randomSplit(list(weights), seed=seed)
-    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    cut = weights[0] / float(sum(weights))
+    drawn = df.sortWithinPartitions(order_by).withColumn("__u", F.rand(seed))
+    return drawn.withColumn("split", F.when(F.col("__u") < cut, F.lit("train")).otherwise(F.lit("test"))).drop("__u")
 
 
 def split_ratio(split_rows: DataFrame) -> DataFrame:

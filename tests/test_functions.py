@@ -58,3 +58,15 @@ def test_keyed_split_depends_on_the_key_only(spark):
     assert sorted(one.collect()) == sorted(many.collect())
     share = one.agg(F.avg((F.col("s") == "train").cast("double"))).first()[0]
     assert abs(share - 0.8) < 0.03
+
+
+def test_random_split_is_whole_disjoint_and_repeatable(spark):
+    from tarmac.operators.splitting import random_split
+
+    df = spark.range(0, 4000).withColumnRenamed("id", "record_id").repartition(4, "record_id")
+    a = random_split(df).collect()
+    b = random_split(df).collect()
+    assert sorted(a) == sorted(b)
+    assert sorted(r.record_id for r in a) == list(range(4000))
+    share = sum(r.split == "train" for r in a) / 4000
+    assert abs(share - 0.8) <= 4 / 4000 ** 0.5
