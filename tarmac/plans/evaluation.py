@@ -94,7 +94,7 @@ def metrics_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL for the stand-in scored rows and the metrics over them.
+# SQL stating the expected result of the stand-in scored rows and the metrics over them.
 SCORED_SQL = CLEAN_ROWS_SQL + """,
 scored AS (
   SELECT record_id, carrier, label, depart / 24.0 AS score,

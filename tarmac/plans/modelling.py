@@ -228,7 +228,8 @@ def coefficient_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 PENALTY_VARIANTS = (
     ("default", 0.0, 0.0),
     ("lasso", 1.0, 1.0),
-    # The ridge variant keeps the penalty the original study passed: none, so it equals 'default'.
+    # This comparison's 'ridge' row is fitted without a penalty, so it equals 'default';
+    # linear_ridge_fit reports the penalised ridge.
     ("ridge", 0.0, 0.0),
 )
 

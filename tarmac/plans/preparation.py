@@ -25,7 +25,7 @@ from tarmac.sources.models import load_model, save_model
 
 log = logging.getLogger(__name__)
 
-# A reference SQL prefix defining the clean rows: one row per record, complete,
+# SQL prefix stating the clean rows: one row per record, complete,
 # departure inside the day, with whole kilometres and the late label.
 CLEAN_ROWS_SQL = """
 WITH once AS (SELECT DISTINCT * FROM flight_records),

@@ -1,8 +1,8 @@
 """Delay-rate reports: share of late departures by carrier and month, and by
-origin airport and departure bin, labelled from the reference tables.
+origin airport and departure bin, labelled from the lookup tables.
 
 Both are one aggregation over the clean rows with map-side partial
-aggregation; the small, fixed reference tables are joined after the
+aggregation; the small, fixed lookup tables are joined after the
 aggregation, so the join sees one row per group instead of one per flight.
 """
 
@@ -15,7 +15,7 @@ from tarmac.operators import encoding
 from tarmac.plans.preparation import CLEAN_ROWS_SQL, clean
 from tarmac.sources import tables
 
-# Reference tables above this many rows are joined with a shuffle instead of a broadcast.
+# Lookup tables above this many rows are joined with a shuffle instead of a broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 

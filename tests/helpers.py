@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare unordered results."""
+"""Comparison helpers: run expected-result SQL in DuckDB and compare unordered results."""
 
 from __future__ import annotations
 

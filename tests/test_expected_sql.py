@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job that has expected-result SQL returns the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
-def test_job_matches_reference_sql(spark, small_dir, job, sql):
+def test_job_matches_expected_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), sql, small_dir)
 
 
@@ -66,7 +66,7 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[j.__name__ for j, _ in ODD_CASES])
-def test_odd_tables_match_reference_sql(spark, data_root, job, sql):
+def test_odd_tables_match_expected_sql(spark, data_root, job, sql):
     """Tables with extra NULLs, repeated rows and repeated keys."""
     odd = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, odd), sql, odd)

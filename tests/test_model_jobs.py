@@ -128,7 +128,7 @@ def test_published_search_is_reused_only_for_the_same_input(spark, small_dir, sc
 
 
 def _coordinate_descent(z, yc, l1, l2, sweeps=5000):
-    """Reference elastic-net solver on standardised inputs (test only)."""
+    """Brute-force elastic-net solver on standardised inputs (test only)."""
     n, d = z.shape
     v = np.zeros(d)
     r = yc.copy()
