@@ -106,18 +106,35 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def read_csv_files(spark: SparkSession, paths, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, paths, schema: T.StructType = FEED_SCHEMA, keep_malformed: bool = False
+) -> DataFrame:
     """Read delivered flight CSV files with a header, an explicit schema and 'NA' as NULL.
 
-    Malformed records keep their text in ``_corrupt_record`` instead of failing
-    the read, so a bad file cannot stop a batch.
+    Lines starting with ``#`` are comments and empty lines are skipped.  By
+    default malformed records (wrong field count, a value not of its column's
+    type, a header repeated inside a file) are dropped by the reader itself;
+    with ``keep_malformed`` they are kept with their text in ``_corrupt_record``
+    so they can be quarantined (Spark requires such a read to select data
+    columns too, or to be cached, before filtering on that column).
+
+    Spark's CSV reader parses only the columns a query needs, so a bare
+    ``count()`` can keep a record whose unread columns are malformed; select
+    the columns (or use :func:`parse_lines`) when exact malformed-record
+    handling matters.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    return (
-        spark.read.schema(with_corrupt)
-        .option("header", True)
+    reader = (
+        spark.read.option("header", True)
         .option("nullValue", "NA")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .csv(paths)
+        .option("comment", "#")
+        .option("enforceSchema", True)
     )
+    if keep_malformed:
+        with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
+        return (
+            reader.schema(with_corrupt)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .csv(paths)
+        )
+    return reader.schema(schema).option("mode", "DROPMALFORMED").csv(paths)

@@ -40,10 +40,16 @@ def test_csv_files_read_with_schema_and_na(spark, scratch_dir):
     with open(path, "w") as fh:
         fh.write("mon,dom,dow,carrier,flight,org,mile,depart,duration,delay\n")
         fh.write("8,16,7,QZ,995,VDC,3249,9.32,443,NA\n")
+        fh.write("# a comment line\n")
         fh.write("NA,1,2,,5,AAA,NA,1.5,60,3\n")
+        fh.write("MON,DOM,DOW,CARRIER,FLIGHT,ORG,MILE,DEPART,DURATION,DELAY\n")
+        fh.write("8,16,7,QZ,99x,VDC,3249,9.32,443,1\n")
     rows = feed.read_csv_files(spark, path).collect()
+    assert len(rows) == 2
     assert rows[0].delay is None and rows[0].depart == 9.32
     assert rows[1].mon is None and rows[1].carrier is None and rows[1].mile is None
+    kept = feed.read_csv_files(spark, path, keep_malformed=True).cache()
+    assert kept.where("_corrupt_record IS NOT NULL").count() == 2
 
 
 def test_feed_ingest_accounts_for_every_line(spark, small_dir):
