@@ -81,3 +81,24 @@ def test_merge_stream_matches_batch_merge_after_restart(spark, small_dir, scratc
     again = jobs.merge_delay_updates(spark, data, out)
     batch = updates.merge_delay_updates(spark, small_dir)
     assert sorted(streamed.collect()) == sorted(batch.collect()) == sorted(again.collect())
+
+
+def test_score_stream_matches_batch_scoring_after_restart(spark, small_dir, scratch_dir):
+    from tarmac.models import regressors
+    from tarmac.models.scoring import score_durations
+    from tarmac.plans import modelling, preparation
+
+    prepared = preparation.prepare_regression(spark, small_dir)
+    pipeline = modelling.duration_pipeline(prepared.encoders, regressors.fit_linear(prepared.train()))
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(data)
+    _stage_records(spark, small_dir, data, 2)
+    out = os.path.join(scratch_dir, "out")
+    jobs.score_flights(spark, data, pipeline, out, max_files_per_trigger=1)
+    tables.flight_records(spark, small_dir).limit(30).coalesce(1).write.mode("append").parquet(
+        os.path.join(data, "flight_records.parquet")
+    )
+    streamed = jobs.score_flights(spark, data, pipeline, out)
+    batch = score_durations(pipeline, cleaning.one_per_record(tables.flight_records(spark, small_dir)))
+    assert streamed.count() == streamed.select("record_id").distinct().count()
+    assert sorted(streamed.collect()) == sorted(batch.collect())
