@@ -286,6 +286,7 @@ def _remembered_search(spark, data_dir, name, grid, columns, metric, compute) ->
         name,
         repr(sorted(grid.items())),
         SEARCH_VERSION,
+        workspace.code_version(),
     )
     folder = workspace.job_folder(spark, "searches", name, key)
     published = versioned.read_version(spark, folder)
@@ -493,7 +494,10 @@ def duration_pipeline(encoders: PipelineModel, fit: regressors.LinearFit) -> Pip
 
 def model_registry(spark: SparkSession, data_dir: str) -> str:
     """Folder where the duration model trained on ``data_dir`` is published."""
-    return workspace.job_folder(spark, "models", "duration", workspace.input_tag(data_dir))
+    key = workspace.input_tag(
+        workspace.data_fingerprint(spark, tables.table_path(data_dir, "flight_records")), workspace.code_version()
+    )
+    return workspace.job_folder(spark, "models", "duration", key)
 
 
 def linear_study(

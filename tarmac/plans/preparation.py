@@ -441,7 +441,10 @@ def _published(spark: SparkSession, data_dir: str, kind: str, build) -> Prepared
     not repeated per job; a changed input file gives a new key and a new set.
     """
     key = workspace.input_tag(
-        workspace.data_fingerprint(spark, tables.table_path(data_dir, "flight_records")), kind, PREPARATION_VERSION
+        workspace.data_fingerprint(spark, tables.table_path(data_dir, "flight_records")),
+        kind,
+        PREPARATION_VERSION,
+        workspace.code_version(),
     )
     folder = workspace.job_folder(spark, "prepared", kind, key)
     done = versioned.latest_folder(spark, folder)

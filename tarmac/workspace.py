@@ -9,6 +9,8 @@ so a job never has to delete or overwrite an earlier result.
 from __future__ import annotations
 
 import hashlib
+import pathlib
+import tempfile
 import time
 import uuid
 
@@ -18,15 +20,25 @@ _ROOT_NAME = "tarmac"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder configured for checkpoints, without a trailing slash."""
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared folder configured for checkpoints, without a trailing slash.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
+    cluster must name one: executors on other machines cannot reach a local
+    folder.  Only in local mode, where every task runs on this machine, is a
+    fresh folder under the system temporary directory taken when none is set.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
         try:
             conf = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             conf = None
     if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+        conf = sc.getCheckpointDir()
+    if not conf and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+        conf = sc.getCheckpointDir()
     if not conf:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for their "
@@ -42,6 +54,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/" + _ROOT_NAME + "/checkpoints")
 
 
+def code_version() -> str:
+    """A digest of this package's source, so published results are tied to the code that made them."""
+    global _CODE_VERSION
+    if _CODE_VERSION is None:
+        root = pathlib.Path(__file__).resolve().parent
+        digest = hashlib.sha1()
+        for path in sorted(root.rglob("*.py")):
+            digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+            digest.update(path.read_bytes())
+        _CODE_VERSION = digest.hexdigest()[:12]
+    return _CODE_VERSION
+
+
+_CODE_VERSION: str | None = None
+
+
 def input_tag(*paths: str) -> str:
     """A short stable tag for a set of input paths, used to keep outputs apart."""
     digest = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()
