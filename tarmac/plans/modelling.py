@@ -14,6 +14,7 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -585,3 +586,33 @@ def calibration_by_decile(spark: SparkSession, data_dir: str, buckets: int = 10)
         )
         .select(F.col("decile").cast("int").alias("decile"), "rows", "mean_probability", "late_share")
     )
+
+
+def model_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test quality of the default models per month of the flight, to see where they fail.
+
+    One row per month present among test rows: ``test_rows``, the logistic
+    model's exact ``auc`` (NULL when the month has one class) and ``accuracy``,
+    and the least-squares duration model's ``rmse``.  The month is the first
+    slot of both feature vectors, so no join back to the flights is needed;
+    per-month ROC areas are computed range by range, so a busy month is not one task.
+    """
+    month = vector_to_array(F.col("features"))[0].cast("int").alias("mon")
+    cls = preparation.prepare_classification(spark, data_dir)
+    test = cls.test().select("record_id", "label", "features", month)
+    scored = classifiers.score(classifiers.fit_logistic(cls.train()), test, keep=["record_id", "label", "mon"])
+    cells = metrics.confusion_cells(scored, by=["mon"]).select(
+        "mon",
+        (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("test_rows"),
+        metrics.accuracy_expr().alias("accuracy"),
+    )
+    aucs = metrics.roc_auc(scored, score="probability", by=["mon"])
+    reg = preparation.prepare_regression(spark, data_dir)
+    predicted = regressors.fit_linear(reg.train()).transform(reg.test().select("target", "features", month))
+    err = F.col("prediction") - F.col("target")
+    rmse = predicted.groupBy("mon").agg(F.sqrt(F.avg(err * err)).alias("rmse"))
+    return (
+        cells.join(aucs, "mon", "left")
+        .join(rmse, "mon", "left")
+        .select("mon", "test_rows", "auc", "accuracy", "rmse")
+    )

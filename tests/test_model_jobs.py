@@ -169,3 +169,10 @@ def test_training_set_is_published_once_per_input(spark, small_dir, scratch_dir)
     own = preparation.prepare_classification(spark, small_dir, output_dir=scratch_dir + "/own")
     assert own.path != first.path
     assert sorted(own.table.collect()) == sorted(first.table.collect())
+
+
+def test_metrics_by_month_add_up_to_the_test_set(spark, small_dir):
+    rows = modelling.model_metrics_by_month(spark, small_dir).collect()
+    test = preparation.prepare_classification(spark, small_dir).test().count()
+    assert sum(r.test_rows for r in rows) == test
+    assert all(1 <= r.mon <= 12 and r.rmse is not None and 0.0 <= r.accuracy <= 1.0 for r in rows)
