@@ -176,3 +176,20 @@ def test_metrics_by_month_add_up_to_the_test_set(spark, small_dir):
     test = preparation.prepare_classification(spark, small_dir).test().count()
     assert sum(r.test_rows for r in rows) == test
     assert all(1 <= r.mon <= 12 and r.rmse is not None and 0.0 <= r.accuracy <= 1.0 for r in rows)
+
+
+def test_logistic_coefficients_match_newton(spark, small_dir):
+    prepared = preparation.prepare_classification(spark, small_dir)
+    pdf = prepared.train().toPandas()
+    x = np.vstack([v.toArray() for v in pdf.features])
+    y = pdf.label.values.astype(float)
+    mu, sd = x.mean(0), x.std(0)
+    z = np.column_stack([(x - mu) / sd, np.ones(len(y))])
+    w = np.zeros(z.shape[1])
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-z @ w))
+        w -= np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z, z.T @ (p - y))
+    want = list(w[:-1] / sd) + [w[-1] - float((w[:-1] / sd * mu).sum())]
+    names = ["mon", "dom", "dow", "carrier_idx", "org_idx", "km", "depart", "duration", "(intercept)"]
+    got = {r.feature: r.coefficient for r in modelling.logistic_fit(spark, small_dir).collect()}
+    assert np.allclose([got[n] for n in names], want, atol=1e-6)
