@@ -3,15 +3,15 @@
 Classification jobs answer "will this flight leave 15 or more minutes late?"
 from the eight-slot classification set; regression jobs answer "how long is
 this flight?" from the one-hot regression set, with the duration as target
-only (never as an input).  Every job first writes its prepared set, so all
-fits read a plain Parquet scan rather than re-running the preparation, and
-cuts the lineage the iterative learners would otherwise carry.
+only (never as an input).  Every job reads the training set published for the
+current version of its input (written once, see
+:func:`tarmac.plans.preparation.prepare_classification`), so fits read a plain
+Parquet scan rather than re-running the preparation, and the iterative
+learners carry no long lineage.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.ml.functions import vector_to_array
@@ -27,8 +27,6 @@ from tarmac.plans import preparation
 from tarmac.sources import tables, versioned
 from tarmac.sources.models import load_model, save_model
 
-log = logging.getLogger(__name__)
-
 # Search spaces of the three tuned models.
 LINEAR_GRID = {
     "maxIter": [550, 600, 650],
@@ -71,10 +69,6 @@ GBT_COLUMNS = [
 ]
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist()
-
-
 # ---------------------------------------------------------------- classification fits
 
 
@@ -132,7 +126,7 @@ def _test_report(model, test: DataFrame, name: str | None = None) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default tree, logistic regression and boosted trees ranked by test AUC on one split."""
     prepared = preparation.prepare_classification(spark, data_dir)
-    train = _persisted(prepared.train())
+    train = prepared.train().persist()
     models = {
         "decision_tree": classifiers.fit_tree(train),
         "logistic": classifiers.fit_logistic(train),
@@ -163,23 +157,27 @@ def decision_tree_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated_metrics(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Per-fold AUC and accuracy of default logistic regression over keyed folds of the training rows."""
+    """Per-fold AUC and accuracy of default logistic regression over keyed folds of the training rows.
+
+    Each fold's model is fitted on the other folds and scored on its own; only
+    the three numbers per fold come back to the driver.
+    """
     prepared = preparation.prepare_classification(spark, data_dir)
-    data = _persisted(with_folds(prepared.train(), folds))
-    parts = []
-    for f in range(folds):
-        model = classifiers.fit_logistic(data.where(F.col("fold") != f))
-        held = classifiers.score(model, data.where(F.col("fold") == f))
-        cells = metrics.confusion_cells(held).select(
-            F.lit(f).alias("fold"),
-            (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("rows"),
-            metrics.accuracy_expr().alias("accuracy"),
-        )
-        parts.append(metrics.one_row_join(cells, metrics.roc_auc(held, score="probability")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("fold", "rows", "auc", "accuracy")
+    data = with_folds(prepared.train(), folds).persist()
+    rows = []
+    try:
+        for f in range(folds):
+            model = classifiers.fit_logistic(data.where(F.col("fold") != f))
+            held = classifiers.score(model, data.where(F.col("fold") == f))
+            cells = metrics.confusion_cells(held).select(
+                (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("rows"),
+                metrics.accuracy_expr().alias("accuracy"),
+            )
+            r = metrics.one_row_join(cells, metrics.roc_auc(held, score="probability")).first()
+            rows.append((f, r["rows"], r["auc"], r["accuracy"]))
+    finally:
+        data.unpersist()
+    return small_frame(spark, rows, "fold int, rows bigint, auc double, accuracy double")
 
 
 # ---------------------------------------------------------------- regression fits
@@ -236,7 +234,7 @@ PENALTY_VARIANTS = (
 
 
 def _penalty_rows(prepared, variants=PENALTY_VARIANTS) -> list[tuple]:
-    train = _persisted(prepared.train())
+    train = prepared.train().persist()
     rows = []
     for name, reg, alpha in variants:
         model = regressors.fit_linear(train, reg_param=reg, elastic_net=alpha, **EXACT_FIT)
