@@ -193,3 +193,43 @@ def test_logistic_coefficients_match_newton(spark, small_dir):
     names = ["mon", "dom", "dow", "carrier_idx", "org_idx", "km", "depart", "duration", "(intercept)"]
     got = {r.feature: r.coefficient for r in modelling.logistic_fit(spark, small_dir).collect()}
     assert np.allclose([got[n] for n in names], want, atol=1e-6)
+
+
+def test_ridge_matches_its_closed_form(spark, small_dir, regression_set):
+    x, y = _train_matrix(regression_set)
+    constant = np.ptp(x, axis=0) == 0
+    xs = x[:, ~constant]
+    mu, sd, n = xs.mean(0), xs.std(0), len(y)
+    z = (xs - mu) / sd
+    # (1/2n)|y - b - Zv|^2 + (1/(2 s_y)) |v|^2 in standardised units v = s_j w_j
+    v = np.linalg.solve(z.T @ z / n + np.eye(z.shape[1]) / y.std(), z.T @ (y - y.mean()) / n)
+    want = np.zeros(x.shape[1])
+    want[~constant] = v / sd
+    got = {r.position: r.coefficient for r in modelling.linear_ridge_fit(spark, small_dir).collect()}
+    assert np.allclose([got[i] for i in range(x.shape[1])], want, atol=1e-6)
+
+
+def test_depth_one_tree_picks_the_best_gini_threshold(spark):
+    from tarmac.models import classifiers
+
+    rng = np.random.default_rng(2)
+    xs = rng.integers(0, 8, 400).astype(float)
+    labels = (rng.random(400) < np.where(xs >= 5, 0.8, 0.3)).astype(int)
+    df = spark.createDataFrame(
+        [(i, int(l), [float(v)]) for i, (v, l) in enumerate(zip(xs, labels))], "record_id long, label int, features array<double>"
+    )
+    model = classifiers.fit_tree(df, maxDepth=1)
+
+    def gini(part):
+        if len(part) == 0:
+            return 0.0
+        p = part.mean()
+        return 2 * p * (1 - p) * len(part)
+
+    cands = sorted(set(xs))
+    mids = [(a + b) / 2 for a, b in zip(cands, cands[1:])]
+    best = min(mids, key=lambda t: gini(labels[xs <= t]) + gini(labels[xs > t]))
+    left = df.where(F.element_at("features", 1) <= best)
+    scored = classifiers.score(model, left).select("probability").distinct().collect()
+    assert len(scored) == 1
+    assert scored[0].probability == pytest.approx(labels[xs <= best].mean())
