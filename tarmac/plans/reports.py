@@ -16,7 +16,7 @@ from tarmac.plans.preparation import CLEAN_ROWS_SQL, clean
 from tarmac.sources import tables
 
 # Lookup tables above this many rows are joined with a shuffle instead of a broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def _small_side(df: DataFrame, key: str, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
