@@ -18,6 +18,11 @@ def stream_ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_flights(spark, data_dir, workspace.run_folder(spark, "stream_ingest_flights"))
 
 
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream feed lines into parsed rows and quarantined lines, each line once."""
+    return jobs.ingest_feed(spark, data_dir, workspace.run_folder(spark, "stream_feed_ingest"))
+
+
 def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream flight records through the published duration model."""
     pipeline = published_duration_model(spark, data_dir)

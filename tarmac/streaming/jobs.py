@@ -1,6 +1,7 @@
 """The four streaming jobs.
 
 * :func:`ingest_flights` -- clean arriving records into the cleaned table, once per record.
+* :func:`ingest_feed` -- parse arriving comma-separated feed lines into typed rows and a quarantine.
 * :func:`score_flights` -- predict expected duration of arriving records with a saved model.
 * :func:`merge_delay_updates` -- upsert arriving delay reports into the winners table.
 * :func:`daily_delay_rate` -- keep per-carrier, per-UTC-day late-departure counts.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import late_label
 from tarmac.models.scoring import score_durations
 from tarmac.operators import cleaning, merge
-from tarmac.sources import tables, versioned
+from tarmac.sources import feed, tables, versioned
 from tarmac.streaming.sources import stream_table
 
 # A record may arrive this long after records with later timestamps and still count.
@@ -90,6 +91,30 @@ def ingest_flights(spark: SparkSession, data_dir: str, output_dir: str, max_file
     return spark.read.parquet(out.path("clean"))
 
 
+def ingest_feed(spark: SparkSession, data_dir: str, output_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parse arriving feed lines into ``output_dir/lines``, partitioned by outcome.
+
+    Parsing is stateless, so each line is written exactly once by the file
+    sink, however often the job is stopped and restarted.  Returns the parsed
+    rows (``file_name, line_no`` and the ten typed columns).
+    """
+    out = StreamOutput(output_dir)
+    lines = stream_table(spark, data_dir, "flight_feed", max_files_per_trigger)
+    parsed = feed.parse_lines(lines).select("file_name", "line_no", *feed.FEED_COLUMNS, "reason", "line", "outcome")
+    query = (
+        parsed.writeStream.format("parquet")
+        .partitionBy("outcome")
+        .option("path", out.path("lines"))
+        .option("checkpointLocation", out.checkpoint("lines"))
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_available([query])
+    written = spark.read.parquet(out.path("lines"))
+    return written.where(F.col("outcome") == feed.PARSED).select("file_name", "line_no", *feed.FEED_COLUMNS)
+
+
 # ---------------------------------------------------------------- scoring
 
 

@@ -46,6 +46,7 @@ CASES = [
     (streams.stream_ingest_flights, preparation.CLEAN_FLIGHTS_SQL),
     (streams.stream_merge_delay_updates, updates.MERGE_DELAY_UPDATES_SQL),
     (streams.stream_daily_delay_rate, streams.STREAM_DAILY_DELAY_RATE_SQL),
+    (streams.stream_feed_ingest, ingest.FLIGHT_CSV_INGEST_SQL),
 ]
 
 

@@ -102,3 +102,19 @@ def test_score_stream_matches_batch_scoring_after_restart(spark, small_dir, scra
     batch = score_durations(pipeline, cleaning.one_per_record(tables.flight_records(spark, small_dir)))
     assert streamed.count() == streamed.select("record_id").distinct().count()
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_feed_stream_writes_each_line_once_across_restarts(spark, small_dir, scratch_dir):
+    from tarmac.plans import ingest
+
+    data = os.path.join(scratch_dir, "data")
+    target = os.path.join(data, "flight_feed.parquet")
+    lines = tables.flight_feed(spark, small_dir)
+    lines.where(F.col("line_id") % 2 == 0).coalesce(1).write.parquet(target)
+    out = os.path.join(scratch_dir, "out")
+    jobs.ingest_feed(spark, data, out)
+    lines.where(F.col("line_id") % 2 == 1).coalesce(1).write.mode("append").parquet(target)
+    jobs.ingest_feed(spark, data, out)
+    streamed = jobs.ingest_feed(spark, data, out)
+    batch = ingest.flight_csv_ingest(spark, small_dir)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
