@@ -62,7 +62,7 @@ def test_compare_penalties_ridge_as_passed_equals_default(spark, small_dir):
 def test_logistic_coefficients_reproduce_scored_probabilities(spark, small_dir):
     coef = {r.feature: r.coefficient for r in modelling.logistic_fit(spark, small_dir).collect()}
     names = ["mon", "dom", "dow", "carrier_idx", "org_idx", "km", "depart", "duration"]
-    scored = modelling.score_flights(spark, small_dir).orderBy("record_id").limit(50).collect()
+    scored = modelling.score_flights(spark, small_dir).collect()
     test = preparation.prepare_classification(spark, small_dir).test()
     feats = {r.record_id: r.features for r in test.collect()}
     for r in scored:

@@ -110,10 +110,12 @@ def test_feed_stream_writes_each_line_once_across_restarts(spark, small_dir, scr
     data = os.path.join(scratch_dir, "data")
     target = os.path.join(data, "flight_feed.parquet")
     lines = tables.flight_feed(spark, small_dir)
-    lines.where(F.col("line_id") % 2 == 0).coalesce(1).write.parquet(target)
+    middle = lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    # The earlier half of the lines is delivered first, the rest in a later file.
+    lines.where(F.col("line_id") < middle).coalesce(1).write.parquet(target)
     out = os.path.join(scratch_dir, "out")
     jobs.ingest_feed(spark, data, out)
-    lines.where(F.col("line_id") % 2 == 1).coalesce(1).write.mode("append").parquet(target)
+    lines.where(F.col("line_id") >= middle).coalesce(1).write.mode("append").parquet(target)
     jobs.ingest_feed(spark, data, out)
     streamed = jobs.ingest_feed(spark, data, out)
     batch = ingest.flight_csv_ingest(spark, small_dir)
