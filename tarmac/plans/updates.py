@@ -66,17 +66,19 @@ def run_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Merge all delay reports of ``data_dir`` into its flight records.
 
     Writes the winners table and the quarantine of reports for unknown records
-    below ``output_dir`` (a fresh run folder by default).
+    below ``output_dir`` (a fresh run folder by default) as new versions; running
+    again into the same folder gives the same rows.
     """
     path = output_dir or workspace.run_folder(spark, "merge_delay_updates")
     records = cleaning.one_per_record(tables.flight_records(spark, data_dir).select("record_id", "delay"))
     reports = tables.delay_updates(spark, data_dir)
     known, unknown = merge.known_and_unknown(reports, records)
-    unknown.withColumn("reason", F.lit("unknown_record")).write.mode("append").parquet(path + "/quarantine")
     existing = versioned.complete_versions(spark, path + "/winners")
-    winners = upsert_reports(spark, path + "/winners", known, (existing[-1] + 1) if existing else 1)
+    version = (existing[-1] + 1) if existing else 1
+    versioned.write_version(unknown.withColumn("reason", F.lit("unknown_record")), path + "/quarantine", version)
+    winners = upsert_reports(spark, path + "/winners", known, version)
     merged = merge.apply_reports(records, winners)
-    return MergeRun(merged, winners, spark.read.parquet(path + "/quarantine"), path)
+    return MergeRun(merged, winners, versioned.read_version(spark, path + "/quarantine", version), path)
 
 
 def merge_delay_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,13 @@ def test_applying_reports_twice_or_in_parts_changes_nothing(spark):
     first, second = reports.where("update_id < 13"), reports.where("update_id >= 13")
     staged = merge.latest_reports(second.select(*merge.WINNER_COLUMNS).unionByName(merge.latest_reports(first)))
     assert once == twice == sorted(staged.collect())
+
+
+def test_batch_merge_rerun_into_the_same_folder_changes_nothing(spark, small_dir, scratch_dir):
+    from tarmac.plans import updates
+
+    first = updates.run_merge(spark, small_dir, scratch_dir + "/merge")
+    rows_a, quarantine_a = sorted(first.merged.collect()), sorted(first.quarantine.collect())
+    second = updates.run_merge(spark, small_dir, scratch_dir + "/merge")
+    assert sorted(second.merged.collect()) == rows_a
+    assert sorted(second.quarantine.collect()) == quarantine_a
