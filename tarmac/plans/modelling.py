@@ -25,7 +25,7 @@ from tarmac.operators import encoding, metrics
 from tarmac.operators.splitting import with_folds
 from tarmac.plans import preparation
 from tarmac.sources import tables, versioned
-from tarmac.sources.models import load_model, save_model
+from tarmac.sources.models import load_model, model_exists, save_model
 
 # Search spaces of the three tuned models.
 LINEAR_GRID = {
@@ -92,23 +92,43 @@ def decision_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.score(model, prepared.test(), keep=["record_id"])
 
 
+def default_gbt(spark: SparkSession, data_dir: str, prepared=None):
+    """The default boosted model for the current input, fitted once and then loaded.
+
+    Several jobs report on the same default fit (test scores, importances, the
+    tree list, the leaderboard, the studies); the model is published next to the
+    training set's key so the 20 boosting rounds run once per input version.
+    """
+    key = workspace.input_tag(
+        workspace.data_fingerprint(spark, tables.table_path(data_dir, "flight_records")), workspace.code_version()
+    )
+    folder = workspace.job_folder(spark, "models", "default_gbt", key)
+    if model_exists(spark, folder):
+        return load_model(folder).stages[-1]
+    prepared = prepared or preparation.prepare_classification(spark, data_dir)
+    model = classifiers.fit_gbt(prepared.train())
+    try:
+        save_model(model, folder)
+    except FileExistsError:
+        pass
+    return model
+
+
 def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row probabilities and classes of default gradient-boosted trees."""
     prepared = preparation.prepare_classification(spark, data_dir)
-    model = classifiers.fit_gbt(prepared.train())
+    model = default_gbt(spark, data_dir, prepared)
     return classifiers.score(model, prepared.test(), keep=["record_id"])
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight classification inputs ranked by their share of impurity reduction in boosting."""
-    prepared = preparation.prepare_classification(spark, data_dir)
-    return classifiers.feature_importances(classifiers.fit_gbt(prepared.train()))
+    return classifiers.feature_importances(default_gbt(spark, data_dir))
 
 
 def ensemble_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees of a default boosted fit with their weights, depths and node counts."""
-    prepared = preparation.prepare_classification(spark, data_dir)
-    return classifiers.ensemble_summary(classifiers.fit_gbt(prepared.train()))
+    return classifiers.ensemble_summary(default_gbt(spark, data_dir))
 
 
 def _test_report(model, test: DataFrame, name: str | None = None) -> DataFrame:
@@ -130,7 +150,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     models = {
         "decision_tree": classifiers.fit_tree(train),
         "logistic": classifiers.fit_logistic(train),
-        "gbt": classifiers.fit_gbt(train),
+        "gbt": default_gbt(spark, data_dir, prepared),
     }
     train.unpersist()
     reports = [_test_report(m, prepared.test(), name) for name, m in models.items()]
@@ -448,7 +468,7 @@ def logistic_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default against tuned boosted trees by test AUC; candidates and importances are written."""
     prepared = preparation.prepare_classification(spark, data_dir)
-    default = classifiers.fit_gbt(prepared.train())
+    default = default_gbt(spark, data_dir, prepared)
     best, tuned, result = _tuned_gbt(spark, data_dir, prepared)
     folder = workspace.run_folder(spark, "gbt_study")
     result.frame(spark, GBT_COLUMNS, "mean_auc").write.parquet(folder + "/candidates")
@@ -474,7 +494,7 @@ def default_vs_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         ("logistic", "default", _auc(classifiers.fit_logistic(prepared.train()), test)),
         ("logistic", "tuned", _auc(tuned_lr, test)),
-        ("gbt", "default", _auc(classifiers.fit_gbt(prepared.train()), test)),
+        ("gbt", "default", _auc(default_gbt(spark, data_dir, prepared), test)),
         ("gbt", "tuned", _auc(tuned_gbt, test)),
     ]
     return small_frame(spark, rows, "model string, variant string, test_auc double")
