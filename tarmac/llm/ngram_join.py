@@ -1,6 +1,6 @@
 """Link documents whose sets of 5-word shingles have a Jaccard similarity of 0.75 or more.
 
-Shingles are ordered from rare to frequent.  Of a set of ``n`` shingles at most
+Shingles are ordered from rare to frequent, by how many documents are seen to share them.  Of a set of ``n`` shingles at most
 ``n - ceil(0.75 n)`` are missing in a similar one, so two similar sets share a
 signature built from a prefix of one shingle more.  Rare shingles are signatures
 of their own.  Frequent ones, which copies of one text or passage share, are
@@ -30,8 +30,8 @@ WIDTH = 5
 PERCENT = 75
 #: A shingle is frequent when this many documents are seen to share it.
 FREQUENT = 50
-#: At most so many shingles, the most frequent ones, are told apart as frequent; results do not depend on it.
-FREQUENT_SHINGLES = 1 << 17
+#: Counts are kept for at most so many shingles, the most frequent ones; results do not depend on it.
+COUNTED_SHINGLES = 1 << 20
 _AT_ONCE = 1 << 21
 
 
@@ -65,22 +65,23 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen.add(key)
             held.append(s)
             size += len(s)
-        if size > _AT_ONCE:
+        if size > 2 * _AT_ONCE:
             yield flush()
             held, size, docs, seen = [], 0, [], set()
     yield flush()
 
 
 def signatures(s: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """The signatures of a shingle set; ``frequency`` is 0 for rare shingles."""
+    """The signatures of a shingle set; ``frequency`` is 0 for shingles that no other document is known to share."""
     n = len(s)
     need = n - math.ceil(PERCENT * n / 100) + 1
-    rare = s[frequency == 0][:need]
+    order = np.lexsort((s, frequency))
+    s, frequency = s[order], frequency[order]
+    rare = s[frequency < FREQUENT][:need]
     need -= len(rare)
     if need <= 0 or n < 3:  # sets of one or two shingles are similar only if equal
         return rare
-    common = s[frequency > 0]
-    common = common[np.lexsort((common, frequency[frequency > 0]))]
+    common = s[frequency >= FREQUENT]
     out = [rare]
     # The smaller of two similar sets decides on the number of cells.
     for level in range((math.ceil(PERCENT * n / 100)).bit_length(), n.bit_length() + 1):
@@ -101,7 +102,7 @@ def signatures(s: np.ndarray, frequency: np.ndarray) -> np.ndarray:
 
 
 def _shared_signatures(docs: DataFrame, common: np.ndarray, frequency: np.ndarray) -> DataFrame:
-    """``signature, leader, key`` for the documents that share a signature.
+    """``members, leader, leader_rare, key`` for the documents that share a signature.
 
     Of the signatures that the same documents share, a task keeps one.  The leader is the
     document with the fewest rare shingles: the likeliest original of a group of edited copies.
@@ -128,7 +129,7 @@ def _shared_signatures(docs: DataFrame, common: np.ndarray, frequency: np.ndarra
             known = np.where(common[place] == s, frequency[place], 0) if len(common) else np.zeros(len(s), np.int64)
             held.append(signatures(s, known))
             keys.append(key)
-            rare.append(int(65535 * (known == 0).mean()))
+            rare.append(int(65535 * (known < 2).mean()))
             size += len(held[-1])
             if size > _AT_ONCE:
                 yield flush()
@@ -149,13 +150,13 @@ def _shared_signatures(docs: DataFrame, common: np.ndarray, frequency: np.ndarra
         first[np.unique(members, return_index=True)[1]] = True
         chosen = first & (n > 1)
         rows = np.repeat(chosen, n)
-        leader = np.repeat(e["key"][begin], n)
+        leader, leader_rare = np.repeat(e["key"][begin], n), np.repeat(e["rare"][begin], n).astype(np.int32)
         group = np.repeat(members, n).view(np.int64)
         for at in range(0, int(rows.sum()), 100_000):
             own = np.flatnonzero(rows)[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(x[own]) for x in (group, leader, e["key"])], ["members", "leader", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[own]) for x in (group, leader, leader_rare, e["key"])], ["members", "leader", "leader_rare", "key"])
 
-    return brought_together(docs.select("text").mapInArrow(index, SCHEMA)).mapInArrow(gather, "members long, leader long, key long").distinct()
+    return brought_together(docs.select("text").mapInArrow(index, SCHEMA)).mapInArrow(gather, "members long, leader long, leader_rare int, key long").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -184,6 +185,13 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, distance double, linked boolean")
 
 
+def _unsettled(groups: DataFrame, part: DataFrame) -> DataFrame:
+    """The groups whose documents lie in several components, with the component of each document."""
+    placed = groups.join(part.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    split = placed.groupBy("members").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return placed.join(split.select("members"), "members")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -195,11 +203,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
     profile = stored(
         docs.mapInArrow(_profile, "doc_id long, text_hash long, key long, n_shingles long, shingle long, n long"), "shingle_profile"
     )
-    shared = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
-    top = shared.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas()
+    shared = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n").cast("int").alias("n"))
+    top = shared.orderBy(F.desc("n"), "shingle").limit(COUNTED_SHINGLES).toPandas()
     common = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(common)
-    groups = stored(_shared_signatures(docs, common[order], top["n"].to_numpy(np.int64)[order]), "signature_groups")
+    groups = stored(_shared_signatures(docs, common[order], top["n"].to_numpy(np.int32)[order]), "signature_groups")
 
     rows = profile.where("key is not null").select("doc_id", "text_hash", "key", "n_shingles")
     one = rows.groupBy("key").agg(F.min(F.struct("text_hash", "doc_id")).alias("one"))
@@ -207,20 +215,18 @@ def link_documents(docs: DataFrame) -> DataFrame:
     same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["text_hash"] == wanted["text_hash"])
     texts = stored(docs.join(wanted, same).select("key", "text").dropDuplicates(["key"]), "candidate_texts")
 
-    # Each group is first compared with its leader, then across the components that this leaves in it.
-    pairs = groups.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
-    near = stored(_verified(pairs, texts), "verified_pairs")
-    found = near.where("linked").select("a", "b")
-    part = connected_components(found)
-    placed = groups.join(part.withColumnRenamed("node", "key"), "key", "left").join(
-        near.select(F.col("a").alias("leader"), F.col("b").alias("key"), "distance"), ["leader", "key"], "left"
-    )
-    placed = stored(
-        placed.select("members", "leader", "key", F.coalesce("component", "key").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance")),
-        "placed_groups",
+    # Each document is first compared with one leader, then with those of all groups that this leaves
+    # in several components, and at last, in groups that still are, across the components.
+    led = groups.where("key != leader")
+    best = led.groupBy("key").agg(F.min(F.struct("leader_rare", "leader")).alias("best"))
+    near = stored(_verified(best.select(F.col("best.leader").alias("a"), F.col("key").alias("b")), texts), "first_pairs")
+    part = connected_components(near.where("linked").select("a", "b"))
+    more = _unsettled(groups, part).where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
+    near = near.union(stored(_verified(more.join(near, ["a", "b"], "left_anti"), texts), "leader_pairs"))
+    part = connected_components(near.where("linked").select("a", "b"))
+    open_groups = _unsettled(groups, part).join(
+        near.select(F.col("a").alias("leader"), F.col("b").alias("key"), "distance"), ["leader", "key"]
     )
-    split = placed.groupBy("members", "leader").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_groups = placed.where("key != leader").join(split.select("members", "leader"), ["members", "leader"])
     x, y = open_groups.alias("x"), open_groups.alias("y")
     # Jaccard distance is a metric: texts at distances from the leader that differ by over 0.25 are not similar.
     apart = F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - PERCENT / 100 + 1e-9
