@@ -31,7 +31,7 @@ PERCENT = 75
 #: A shingle is frequent when this many documents are seen to share it.
 FREQUENT = 50
 #: Counts are kept for at most so many shingles, the most frequent ones; results do not depend on it.
-COUNTED_SHINGLES = 1 << 20
+COUNTED_SHINGLES = 1 << 18
 _AT_ONCE = 1 << 21
 
 
