@@ -43,6 +43,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, i
                 yield batch, i, int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True), s
 
 
+def bitmap(s: np.ndarray) -> bytes:
+    """The shingles of a set as bits, four or more for each shingle; their number is a power of two."""
+    bits = np.zeros(max(8, 4 << len(s).bit_length()), bool)
+    bits[(s & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def may_be_similar(n: int, x: bytes, m: int, y: bytes) -> bool:
+    """Whether two sets of ``n`` and ``m`` shingles can be similar, given their bitmaps; never wrongly False."""
+    a, b = int.from_bytes(x, "little"), int.from_bytes(y, "little")
+    size = 8 * min(len(x), len(y))
+    while a >> size or b >> size:  # fold the larger one: it is less than four times the other, or the sizes differ too much
+        a, b = a >> size | a & ((1 << size) - 1), b >> size | b & ((1 << size) - 1)
+    # A common bit stands for one common shingle, and for more only where several shingles of both sets share it.
+    most = (a & b).bit_count() + min(n - a.bit_count(), m - b.bit_count())
+    return 100 * most >= PERCENT * (n + m - most)
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, and counts of the shingles that several different texts of a stretch share."""
     seen: set[int] = set()
@@ -51,16 +69,18 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush() -> pa.RecordBatch:
         shingle, n = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
         shingle, n = shingle[n > 1].view(np.int64), n[n > 1]
-        ids, hashes, keys, sizes = zip(*docs, strict=True) if docs else ((), (), (), ())
+        ids, hashes, keys, sizes, bitmaps = zip(*docs, strict=True) if docs else ((),) * 5
         pad = lambda values, before, after, kind: pa.array([None] * before + list(values) + [None] * after, kind)
         k, m = len(docs), len(shingle)
         return pa.RecordBatch.from_arrays(
-            [pad(v, 0, m, pa.int64()) for v in (ids, hashes, keys, sizes)] + [pad(v.tolist(), k, 0, pa.int64()) for v in (shingle, n)],
-            ["doc_id", "text_hash", "key", "n_shingles", "shingle", "n"],
+            [pad(v, 0, m, pa.int64()) for v in (ids, hashes, keys, sizes)]
+            + [pad(bitmaps, 0, m, pa.binary())]
+            + [pad(v.tolist(), k, 0, pa.int64()) for v in (shingle, n)],
+            ["doc_id", "text_hash", "key", "n_shingles", "bitmap", "shingle", "n"],
         )
 
     for batch, i, key, s in _sets(batches):
-        docs.append((batch["doc_id"][i].as_py(), batch["text_hash"][i].as_py(), key, len(s)))
+        docs.append((batch["doc_id"][i].as_py(), batch["text_hash"][i].as_py(), key, len(s), None if key in seen else bitmap(s)))
         if key not in seen:
             seen.add(key)
             held.append(s)
@@ -159,8 +179,21 @@ def _shared_signatures(docs: DataFrame, common: np.ndarray, frequency: np.ndarra
     return brought_together(docs.select("text").mapInArrow(index, SCHEMA)).mapInArrow(gather, "members long, leader long, leader_rare int, key long").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``a, b, distance, linked`` for pairs of keys, from the exact overlap of their shingle sets."""
+def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of keys whose shingle sets are similar.
+
+    Bitmaps rule out most others, then the exact overlap decides.
+    """
+
+    def filter_pairs(n: pa.Array, x: pa.Array, m: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array([may_be_similar(*(v.as_py() for v in row)) for row in zip(n, x, m, y, strict=True)], pa.bool_())
+
+    may = F.arrow_udf(filter_pairs, "boolean")
+    for side in ("a", "b"):
+        own = sketches.select(F.col("key").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bitmap").alias(f"bitmap_{side}"))
+        pairs = pairs.join(own, side)
+    close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
+    pairs = pairs.where(close).where(may("n_a", "bitmap_a", "n_b", "bitmap_b")).select("a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(256)
@@ -169,27 +202,26 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             return textbytes.shingle_sets(data, offsets, WIDTH)[0]
 
         for batch in batches:
-            distance, linked = [], []
+            linked = []
             for a, b in zip(batch["text_a"], batch["text_b"], strict=True):
                 x, y = shingles(a.as_py()), shingles(b.as_py())
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                distance.append(1 - both / (len(x) + len(y) - both))
                 linked.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays(
-                [batch["a"], batch["b"], pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())],
-                ["a", "b", "distance", "linked"],
-            )
+            linked = pa.array(linked, pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(linked), batch["b"].filter(linked)], ["a", "b"])
 
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, distance double, linked boolean")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def _unsettled(groups: DataFrame, part: DataFrame) -> DataFrame:
-    """The groups whose documents lie in several components, with the component of each document."""
-    placed = groups.join(part.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    split = placed.groupBy("members").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return placed.join(split.select("members"), "members")
+    """The groups whose documents lie in several components, with the components of each document and its leader."""
+    for column, name in (("key", "component"), ("leader", "leader_component")):
+        own = part.select(F.col("node").alias(column), F.col("component").alias("found"))
+        groups = groups.join(own, column, "left").withColumn(name, F.coalesce("found", column)).drop("found")
+    split = groups.groupBy("members").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return groups.join(split.select("members"), "members")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -201,7 +233,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     profile = stored(
-        docs.mapInArrow(_profile, "doc_id long, text_hash long, key long, n_shingles long, shingle long, n long"), "shingle_profile"
+        docs.mapInArrow(_profile, "doc_id long, text_hash long, key long, n_shingles long, bitmap binary, shingle long, n long"), "shingle_profile"
     )
     shared = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n").cast("int").alias("n"))
     top = shared.orderBy(F.desc("n"), "shingle").limit(COUNTED_SHINGLES).toPandas()
@@ -211,31 +243,26 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     rows = profile.where("key is not null").select("doc_id", "text_hash", "key", "n_shingles")
     one = rows.groupBy("key").agg(F.min(F.struct("text_hash", "doc_id")).alias("one"))
+    sketches = profile.where("bitmap is not null").select("key", "n_shingles", "bitmap").dropDuplicates(["key"])
+    sketches = stored(sketches.join(groups.select("key").distinct(), "key"), "candidate_bitmaps")
     wanted = groups.select("key").distinct().join(one, "key").select("key", "one.*")
     same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["text_hash"] == wanted["text_hash"])
     texts = stored(docs.join(wanted, same).select("key", "text").dropDuplicates(["key"]), "candidate_texts")
 
     # Each document is first compared with one leader, then with those of all groups that this leaves
     # in several components, and at last, in groups that still are, across the components.
-    led = groups.where("key != leader")
-    best = led.groupBy("key").agg(F.min(F.struct("leader_rare", "leader")).alias("best"))
-    near = stored(_verified(best.select(F.col("best.leader").alias("a"), F.col("key").alias("b")), texts), "first_pairs")
-    part = connected_components(near.where("linked").select("a", "b"))
-    more = _unsettled(groups, part).where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
-    near = near.union(stored(_verified(more.join(near, ["a", "b"], "left_anti"), texts), "leader_pairs"))
-    part = connected_components(near.where("linked").select("a", "b"))
-    open_groups = _unsettled(groups, part).join(
-        near.select(F.col("a").alias("leader"), F.col("b").alias("key"), "distance"), ["leader", "key"]
-    )
+    best = groups.where("key != leader").groupBy("key").agg(F.min(F.struct("leader_rare", "leader")).alias("best"))
+    links = stored(_linked(best.select(F.col("best.leader").alias("a"), F.col("key").alias("b")), sketches, texts), "links_to_best")
+    part = connected_components(links)
+    led = _unsettled(groups, part).where("component != leader_component").select(F.col("leader").alias("a"), F.col("key").alias("b"))
+    links = links.union(stored(_linked(led.distinct(), sketches, texts), "links_to_leaders"))
+    part = connected_components(links)
+    open_groups = _unsettled(groups, part).join(sketches.select("key", "n_shingles"), "key")
     x, y = open_groups.alias("x"), open_groups.alias("y")
-    # Jaccard distance is a metric: texts at distances from the leader that differ by over 0.25 are not similar.
-    apart = F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - PERCENT / 100 + 1e-9
-    on = (F.col("x.members") == F.col("y.members")) & (F.col("x.leader") == F.col("y.leader")) & (F.col("x.component") < F.col("y.component"))
-    rest = x.join(y, on & apart).select(
-        F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")
-    ).distinct()
-    more = _verified(rest, texts).where("linked").select("a", "b")
-    whole = connected_components(stored(part.where("node != component").union(more), "all_links"))
+    close = (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * PERCENT) & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * PERCENT)
+    across = x.join(y, (F.col("x.members") == F.col("y.members")) & (F.col("x.component") < F.col("y.component")) & close)
+    rest = across.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    whole = connected_components(stored(links.union(_linked(rest, sketches, texts)), "all_links"))
 
     grouped = rows.join(whole.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
