@@ -77,7 +77,7 @@ def gbt_estimator(seed: int = SEED, label: str = "label", **params) -> GBTClassi
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
         impurity="variance",
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
     settings.update(params)
