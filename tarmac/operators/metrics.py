@@ -108,12 +108,9 @@ def _materialized(df: DataFrame) -> DataFrame:
     The per-score counts feed the quantile cut, the range windows and the range
     offsets; checkpointing them once keeps the scored input (often a whole
     cleaning and scoring plan) from being evaluated three times and cuts the
-    lineage.  Without a configured shared folder the plan is returned as is.
+    lineage.
     """
-    try:
-        workspace.ensure_checkpoint_dir(df.sparkSession)
-    except RuntimeError:
-        return df
+    workspace.ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

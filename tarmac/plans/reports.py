@@ -15,17 +15,6 @@ from tarmac.operators import encoding
 from tarmac.plans.preparation import CLEAN_ROWS_SQL, clean
 from tarmac.sources import tables
 
-# Lookup tables above this many rows are joined with a shuffle instead of a broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def _small_side(df: DataFrame, key: str, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Deduplicate a lookup table on ``key`` and decide whether it is small enough to broadcast."""
-    one = df.dropDuplicates([key])
-    rows = one.count()
-    return one, rows <= limit
-
-
 def _late_rates(df: DataFrame, keys: list[str], with_delay: bool) -> DataFrame:
     aggs = [
         F.count(F.lit(1)).alias("flights"),
@@ -41,8 +30,8 @@ def _late_rates(df: DataFrame, keys: list[str], with_delay: bool) -> DataFrame:
 def delay_rate_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-departure share and mean delay per carrier and month, with the carrier's name."""
     rates = _late_rates(clean(spark, data_dir), ["carrier", "mon"], with_delay=True)
-    names, small = _small_side(tables.carriers(spark, data_dir).select("carrier", "carrier_name"), "carrier")
-    joined = rates.join(F.broadcast(names) if small else names, "carrier", "left")
+    names = tables.carriers(spark, data_dir).select("carrier", "carrier_name").dropDuplicates(["carrier"])
+    joined = rates.join(names, "carrier", "left")
     return joined.select("carrier", "mon", "carrier_name", "flights", "late_flights", "late_rate", "mean_delay")
 
 
@@ -50,8 +39,8 @@ def delay_rate_by_origin_bucket(spark: SparkSession, data_dir: str) -> DataFrame
     """Late-departure share per origin airport and three-hour departure bin, with the city."""
     binned = encoding.departure_bucketizer().transform(clean(spark, data_dir))
     rates = _late_rates(binned, ["org", "depart_bucket"], with_delay=False)
-    cities, small = _small_side(tables.airports(spark, data_dir).select("org", "city"), "org")
-    joined = rates.join(F.broadcast(cities) if small else cities, "org", "left")
+    cities = tables.airports(spark, data_dir).select("org", "city").dropDuplicates(["org"])
+    joined = rates.join(cities, "org", "left")
     return joined.select("org", "depart_bucket", "city", "flights", "late_flights", "late_rate")
 
 

@@ -21,8 +21,8 @@ FEED_COLUMNS = ("mon", "dom", "dow", "carrier", "flight", "org", "mile", "depart
 HEADER = ",".join(FEED_COLUMNS)
 
 # Whole-number and decimal-number field patterns.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 FEED_TYPES = {
     "mon": "int",
@@ -58,7 +58,7 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     flags, reason -- so each field is split and checked once per line.
     """
     keep = lines.columns
-    text = lines.withColumn("__text", F.regexp_replace(F.col(line), "\r$", ""))
+    text = lines.withColumn("__text", F.regexp_replace(F.col(line), r"\r\z", ""))
     split = text.withColumn("__fields", F.split(F.col("__text"), ",", -1))
     raw = []
     for i, name in enumerate(FEED_COLUMNS):

@@ -45,12 +45,12 @@ def model_exists(spark: SparkSession, path: str) -> bool:
 def save_model(model, path: str, overwrite: bool = False) -> str:
     """Save ``model`` (a ``PipelineModel`` or any ML model) to the folder ``path``.
 
-    Raises ``FileExistsError`` when the folder already holds a model and
+    Raises ``FileExistsError`` when the folder already holds a complete model and
     ``overwrite`` is false.  Returns the folder of the written version.
     """
     spark = SparkSession.getActiveSession()
     versions = _versions(spark, path)
-    if versions and not overwrite:
+    if any(done for _, done in versions) and not overwrite:
         raise FileExistsError(f"a model is already saved at {path}; pass overwrite=True to replace it")
     number = (versions[-1][0] + 1) if versions else 1
     target = f"{path.rstrip('/')}/v{number:06d}"

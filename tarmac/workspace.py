@@ -36,7 +36,7 @@ def shared_root(spark: SparkSession) -> str:
             conf = None
     if not conf:
         conf = sc.getCheckpointDir()
-    if not conf and sc.master.startswith("local"):
+    if not conf and (sc.master == "local" or sc.master.startswith("local[")):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
         conf = sc.getCheckpointDir()
     if not conf:

@@ -60,3 +60,11 @@ def test_feed_ingest_accounts_for_every_line(spark, small_dir):
     c = run.counts
     assert c["parsed"] + c["ignored"] + c["quarantined"] == c["read"] == tables.flight_feed(spark, small_dir).count()
     assert run.parsed.count() == c["parsed"] and run.quarantine.count() == c["quarantined"]
+
+
+def test_carriage_returns_inside_a_line_are_not_ignored(spark):
+    """Made-up lines: one trailing carriage return is removed, any other makes its field malformed."""
+    good = "1,2,3,EV,101,ORD,500,9.5,90,7"
+    lines = spark.createDataFrame([(good + "\r",), (good + "\r\r",), (good.replace(",500,", ",500\r,"),)], "line string")
+    outcomes = [r.outcome for r in feed.parse_lines(lines).collect()]
+    assert outcomes == [feed.PARSED, feed.QUARANTINED, feed.QUARANTINED]

@@ -98,3 +98,8 @@ def test_boosting_search_scores_round_prefixes_like_separate_fits(spark):
     )
     assert shared.grid == separate.grid
     assert np.allclose(shared.metrics, separate.metrics, atol=1e-12)
+
+
+def test_wide_linear_fits_get_a_budget_of_passes():
+    assert regressors.within_budget(4096, 20_000, 1e-15) == (20_000, 1e-15)
+    assert regressors.within_budget(4097, 20_000, 1e-15) == (regressors.PASSES_OVER_DATA, regressors.TOLERANCE_OVER_DATA)
