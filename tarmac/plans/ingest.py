@@ -21,8 +21,6 @@ from tarmac.sources import feed, tables
 
 log = logging.getLogger(__name__)
 
-PARSED_COLUMNS = ("file_name", "line_no", *feed.FEED_COLUMNS)
-
 
 @dataclass
 class IngestRun:
@@ -32,15 +30,12 @@ class IngestRun:
     path: str
 
 
-def run_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> IngestRun:
-    path = output_dir or workspace.run_folder(spark, "flight_csv_ingest")
-    lines = tables.flight_feed(spark, data_dir)
+def ingest_lines(lines: DataFrame, path: str) -> IngestRun:
+    """Parse feed lines (``file_name, line`` and perhaps ``line_no``) and write them all to ``path``."""
+    spark = lines.sparkSession
+    place = [c for c in ("file_name", "line_no") if c in lines.columns]
     classified = feed.parse_lines(lines)
-    (
-        classified.select(*PARSED_COLUMNS, "reason", "line", "outcome")
-        .write.partitionBy("outcome")
-        .parquet(path)
-    )
+    classified.select(*place, *feed.FEED_COLUMNS, "reason", "line", "outcome").write.partitionBy("outcome").parquet(path)
     written = spark.read.parquet(path)
     by_outcome = {
         r["outcome"]: r["n"]
@@ -52,12 +47,22 @@ def run_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
         "ignored": by_outcome.get(feed.IGNORED, 0),
         "quarantined": by_outcome.get(feed.QUARANTINED, 0),
     }
-    log.info("flight_csv_ingest %s: %s", path, counts)
-    parsed = written.where(F.col("outcome") == feed.PARSED).select(*PARSED_COLUMNS)
-    quarantine = written.where(F.col("outcome") == feed.QUARANTINED).select("file_name", "line_no", "reason", "line")
+    log.info("feed lines written to %s: %s", path, counts)
+    parsed = written.where(F.col("outcome") == feed.PARSED).select(*place, *feed.FEED_COLUMNS)
+    quarantine = written.where(F.col("outcome") == feed.QUARANTINED).select(*place, "reason", "line")
     return IngestRun(parsed, quarantine, counts, path)
 
 
+def run_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> IngestRun:
+    """Ingest the table of feed lines in ``data_dir``."""
+    return ingest_lines(tables.flight_feed(spark, data_dir), output_dir or workspace.run_folder(spark, "flight_csv_ingest"))
+
+
+def ingest_csv_files(spark: SparkSession, paths: str | list[str], output_dir: str | None = None) -> IngestRun:
+    """Ingest delivered feed files; every line is parsed, ignored or quarantined."""
+    return ingest_lines(feed.read_files(spark, paths), output_dir or workspace.run_folder(spark, "csv_files"))
+
+
 def flight_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feed lines of ``data_dir`` into typed rows; write parsed and quarantined lines."""
     return run_feed_ingest(spark, data_dir).parsed

@@ -6,15 +6,14 @@ or a header, in any case), *parsed* (exactly ten fields that all pass their
 type rule) or *quarantined* with a reason.  The parse is a narrow projection,
 so it streams through executors with no shuffle at all.
 
-:func:`read_csv_files` is the plain file reader for the same layout, for
-callers that receive the files themselves rather than a table of lines.
+:func:`read_files` gives the lines of delivered files, for callers that receive
+the files themselves rather than a table of lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Column names of a feed file, in field order (also the header line's text).
 FEED_COLUMNS = ("mon", "dom", "dow", "carrier", "flight", "org", "mile", "depart", "duration", "delay")
@@ -37,13 +36,6 @@ FEED_TYPES = {
     "delay": "int",
 }
 
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField(c, {"int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType()}[t])
-        for c, t in FEED_TYPES.items()
-    ]
-)
-
 PARSED = "parsed"
 IGNORED = "ignored"
 QUARANTINED = "quarantined"
@@ -106,35 +98,12 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def read_csv_files(
-    spark: SparkSession, paths, schema: T.StructType = FEED_SCHEMA, keep_malformed: bool = False
-) -> DataFrame:
-    """Read delivered flight CSV files with a header, an explicit schema and 'NA' as NULL.
-
-    Lines starting with ``#`` are comments and empty lines are skipped.  By
-    default malformed records (wrong field count, a value not of its column's
-    type, a header repeated inside a file) are dropped by the reader itself;
-    with ``keep_malformed`` they are kept with their text in ``_corrupt_record``
-    so they can be quarantined (Spark requires such a read to select data
-    columns too, or to be cached, before filtering on that column).
+def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of delivered feed files as ``file_name, line``, for :func:`parse_lines`.
 
-    Spark's CSV reader parses only the columns a query needs, so a bare
-    ``count()`` can keep a record whose unread columns are malformed; select
-    the columns (or use :func:`parse_lines`) when exact malformed-record
-    handling matters.
+    No line is dropped, so malformed ones can be counted and quarantined.  In a folder
+    partitioned by ``file_name`` the name is that of the partition.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("nullValue", "NA")
-        .option("comment", "#")
-        .option("enforceSchema", True)
-    )
-    if keep_malformed:
-        with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-        return (
-            reader.schema(with_corrupt)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .csv(paths)
-        )
-    return reader.schema(schema).option("mode", "DROPMALFORMED").csv(paths)
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    name = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_name")
+    return lines.select(name.cast("string").alias("file_name"), F.col("value").alias("line"))

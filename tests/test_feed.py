@@ -35,7 +35,9 @@ def test_every_line_is_parsed_ignored_or_quarantined(spark):
     assert out[3].delay == 10 and out[2].depart == 9.32
 
 
-def test_csv_files_read_with_schema_and_na(spark, scratch_dir):
+def test_csv_files_lose_no_line(spark, scratch_dir):
+    from tarmac.plans import ingest
+
     path = os.path.join(scratch_dir, "feed.csv")
     with open(path, "w") as fh:
         fh.write("mon,dom,dow,carrier,flight,org,mile,depart,duration,delay\n")
@@ -44,12 +46,13 @@ def test_csv_files_read_with_schema_and_na(spark, scratch_dir):
         fh.write("NA,1,2,,5,AAA,NA,1.5,60,3\n")
         fh.write("MON,DOM,DOW,CARRIER,FLIGHT,ORG,MILE,DEPART,DURATION,DELAY\n")
         fh.write("8,16,7,QZ,99x,VDC,3249,9.32,443,1\n")
-    rows = feed.read_csv_files(spark, path).collect()
-    assert len(rows) == 2
+    run = ingest.ingest_csv_files(spark, path)
+    rows = sorted(run.parsed.collect(), key=lambda r: r.flight, reverse=True)
+    assert len(rows) == 2 and {r.file_name for r in rows} == {"feed.csv"}
     assert rows[0].delay is None and rows[0].depart == 9.32
     assert rows[1].mon is None and rows[1].carrier is None and rows[1].mile is None
-    kept = feed.read_csv_files(spark, path, keep_malformed=True).cache()
-    assert kept.where("_corrupt_record IS NOT NULL").count() == 2
+    assert run.counts == {"read": 6, "parsed": 2, "ignored": 3, "quarantined": 1}
+    assert [(r.reason, r.line) for r in run.quarantine.collect()] == [("bad_flight", "8,16,7,QZ,99x,VDC,3249,9.32,443,1")]
 
 
 def test_feed_ingest_accounts_for_every_line(spark, small_dir):
