@@ -105,28 +105,14 @@ def rmse(scored: DataFrame, actual: str, prediction: str = "prediction") -> Data
 def _materialized(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared folder so the steps reading it do not recompute it.
 
-    The per-score counts feed the quantile cut, the range windows and the range
-    offsets; checkpointing them once keeps the scored input (often a whole
-    cleaning and scoring plan) from being evaluated three times and cuts the
-    lineage.
+    The per-score counts feed both the range windows and the range offsets;
+    checkpointing them once keeps the scored input (often a whole cleaning and
+    scoring plan) from being evaluated twice and fixes which range a score is in.
     """
     workspace.ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _score_ranges(per_score: DataFrame, score: str, by: Sequence[str], ranges: int) -> list:
-    """Approximate score quantiles per group: a short list of cut points per group.
-
-    The cut points are collected (``ranges - 1`` numbers per group) so that every
-    later stage cuts the scores at the very same points, whatever order rows
-    arrive in on a re-run.
-    """
-    probs = [i / ranges for i in range(1, ranges)]
-    bound = F.percentile_approx(F.col(score).cast("double"), probs, 10000).alias("bounds")
-    table = per_score.groupBy(*by).agg(bound) if by else per_score.agg(bound)
-    return [tuple(r[c] for c in by) + (sorted(set(r["bounds"] or [])),) for r in table.collect()]
-
-
 def ranked_scores(
     scored: DataFrame,
     label: str = "label",
@@ -137,34 +123,20 @@ def ranked_scores(
     """One row per group of ``by`` and distinct score with class counts at and below it.
 
     Columns: ``by..., score, pos, neg, pos_below, neg_below`` where the ``_below``
-    counts cover rows of the group with a strictly lower score.  The running
-    counts are computed per score range (a window over one range) plus the
-    totals of the lower ranges (a table of ``groups x ranges`` rows), so no task
-    ever holds a whole group.
+    counts cover rows of the group with a strictly lower score.  Spark sorts the
+    distinct scores into partitions, ``ranges`` of them if given.  The running
+    counts are those within a partition (a window) plus the group's totals in
+    earlier ones, so no task ever holds a whole group.
     """
     by = list(by)
-    spark = scored.sparkSession
-    if ranges is None:
-        ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
     lab = F.col(label).cast("double")
-    per_score = _materialized(
+    per_score = (
         scored.where(F.col(label).isNotNull() & F.col(score).isNotNull())
         .groupBy(*by, score)
         .agg(F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg"))
     )
-    cuts = _score_ranges(per_score, score, by, ranges)
-    s = F.col(score).cast("double")
-    if by:
-        fields = [per_score.schema[c] for c in by] + [T.StructField("bounds", T.ArrayType(T.DoubleType()))]
-        bounds = spark.createDataFrame(cuts, T.StructType(fields))
-        ranged = per_score.join(F.broadcast(bounds), by, "left")
-    else:
-        points = cuts[0][-1] if cuts else []
-        ranged = per_score.withColumn(
-            "bounds", F.array(*[F.lit(float(p)) for p in points]).cast("array<double>")
-        )
-    no_bounds = F.array().cast("array<double>")
-    ranged = ranged.withColumn("rng", F.size(F.filter(F.coalesce("bounds", no_bounds), lambda b: b < s)))
+    in_order = per_score.repartitionByRange(*([ranges] if ranges else []), *by, score)
+    ranged = _materialized(in_order.withColumn("rng", F.spark_partition_id()))
     earlier = Window.partitionBy(*by).orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*by, "rng")
@@ -180,7 +152,7 @@ def ranked_scores(
     ranked = (
         ranged.withColumn("pos_in", F.coalesce(F.sum("pos").over(inside), F.lit(0)))
         .withColumn("neg_in", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-        .join(F.broadcast(offsets), by + ["rng"], "inner")
+        .join(offsets, by + ["rng"])
     )
     return ranked.select(
         *by,
