@@ -15,6 +15,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{9})-[0-9a-f]+$")
 _DONE = "_COMPLETE"
@@ -57,6 +58,18 @@ def read_version(spark: SparkSession, path: str, version: int | None = None, sch
     return reader.parquet(found[version])
 
 
+def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all complete versions with their ``version``, or None if there is none.
+
+    For tables whose versions hold only what changed.
+    """
+    found = _complete(spark, path)
+    if not found:
+        return None
+    number = F.regexp_extract("_metadata.file_path", r".*/v(\d{9})-[0-9a-f]+/", 1)
+    return spark.read.parquet(*found.values()).withColumn("version", number.cast("long"))
+
+
 def latest_before(spark: SparkSession, path: str, version: int) -> int | None:
     """The newest complete version strictly below ``version``."""
     older = [v for v in _complete(spark, path) if v < version]

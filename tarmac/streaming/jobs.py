@@ -8,9 +8,9 @@
 
 Exactly-once output comes from Spark itself where possible: the file sink
 records committed batches in its own log, so a restarted query neither loses
-nor repeats rows.  Upserts go through ``foreachBatch`` into versioned tables
-whose snapshot for a batch is a pure function of the batch and the previous
-snapshot, so replaying a batch after a failure rewrites nothing.
+nor repeats rows.  Upserts go through ``foreachBatch`` into versioned tables:
+a batch writes only the rows it changes, and readers take the latest of each key.
+A version is a function of its batch, so replaying one after a failure rewrites nothing.
 
 Each job runs until the input present at start has been processed
 (``availableNow``) and returns; run it again -- on a schedule or after new
@@ -142,22 +142,18 @@ def merge_delay_updates(
     merged ``record_id, delay, label, last_update_id`` table.
     """
     out = StreamOutput(output_dir)
-    records_once = cleaning.one_per_record(tables.flight_records(spark, data_dir).select("record_id", "delay"))
-    record_ids = records_once.select("record_id")
+    records = tables.flight_records(spark, data_dir).select("record_id", "delay")
     reports = stream_table(spark, data_dir, "delay_updates", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         batch = batch.persist()
-        known, unknown = merge.known_and_unknown(batch, record_ids)
+        # The records are scanned once for those that the batch mentions, without a shuffle while the batch is small.
+        mentioned = records.select("record_id").join(batch.select("record_id").distinct(), "record_id", "left_semi").distinct().persist()
+        known, unknown = merge.known_and_unknown(batch, mentioned)
         versioned.write_version(unknown.withColumn("reason", F.lit("unknown_record")), out.path("quarantine"), version)
-        previous = versioned.latest_before(spark, out.path("winners"), version)
-        incoming = known.select(*merge.WINNER_COLUMNS)
-        if previous is not None:
-            incoming = incoming.unionByName(
-                versioned.read_version(spark, out.path("winners"), previous).select(*merge.WINNER_COLUMNS)
-            )
-        versioned.write_version(merge.latest_reports(incoming), out.path("winners"), version)
+        versioned.write_version(merge.latest_reports(known.select(*merge.WINNER_COLUMNS)), out.path("winners"), version)
+        mentioned.unpersist()
         batch.unpersist()
 
     query = (
@@ -167,10 +163,11 @@ def merge_delay_updates(
         .start()
     )
     _run_available([query])
-    winners = versioned.read_version(spark, out.path("winners"))
+    winners = versioned.read_versions(spark, out.path("winners"))
     if winners is None:
         winners = spark.createDataFrame([], "record_id bigint, reported_at timestamp, update_id bigint, delay int")
-    return merge.apply_reports(records_once, winners)
+    latest = merge.latest_reports(winners.select(*merge.WINNER_COLUMNS))
+    return merge.apply_reports(cleaning.one_per_record(records), latest)
 
 
 # ---------------------------------------------------------------- daily rates
@@ -188,8 +185,7 @@ def daily_delay_rate(
 
     Records are cleaned and counted once.  The watermark lets a record arrive up
     to 32 days behind the newest timestamp seen and still count; its state is
-    then released.  Each micro-batch upserts the changed groups into a versioned
-    table.
+    then released.  Each micro-batch writes the groups it changed.
     """
     out = StreamOutput(output_dir)
     records = stream_table(spark, data_dir, "flight_records", max_files_per_trigger)
@@ -205,13 +201,7 @@ def daily_delay_rate(
     changed = counts.select("carrier", utc_day(F.col("w.start")).alias("day"), "flights", "late_flights")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = versioned.latest_before(spark, out.path("daily"), version)
-        snapshot = batch
-        if previous is not None:
-            old = versioned.read_version(spark, out.path("daily"), previous)
-            snapshot = old.join(batch.select("carrier", "day"), ["carrier", "day"], "left_anti").unionByName(batch)
-        versioned.write_version(snapshot, out.path("daily"), version)
+        versioned.write_version(batch, out.path("daily"), batch_id + 1)
 
     query = (
         changed.writeStream.foreachBatch(upsert)
@@ -221,9 +211,9 @@ def daily_delay_rate(
         .start()
     )
     _run_available([query])
-    daily = versioned.read_version(spark, out.path("daily"))
+    daily = versioned.read_versions(spark, out.path("daily"))
     if daily is None:
-        daily = spark.createDataFrame([], "carrier string, day date, flights bigint, late_flights bigint")
-    return daily.select(
-        "carrier", "day", "flights", "late_flights", (F.col("late_flights") / F.col("flights").cast("double")).alias("late_rate")
-    )
+        daily = spark.createDataFrame([], "carrier string, day date, flights bigint, late_flights bigint, version bigint")
+    latest = daily.groupBy("carrier", "day").agg(F.max(F.struct("version", "flights", "late_flights")).alias("latest"))
+    rate = F.col("late_flights") / F.col("flights").cast("double")
+    return latest.select("carrier", "day", "latest.flights", "latest.late_flights").withColumn("late_rate", rate)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning
-from tarmac.sources import tables
+from tarmac.sources import tables, versioned
 from tarmac.streaming import jobs
 
 
@@ -64,6 +64,38 @@ def test_daily_rate_stream_equals_batch_aggregate(spark, small_dir, scratch_dir)
     assert sorted(got.collect()) == sorted(want.collect()) == sorted(again.select(*got.columns).collect())
 
 
+def test_a_batch_writes_only_the_groups_it_changes(spark, small_dir, scratch_dir):
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
+    target = os.path.join(data, "flight_records.parquet")
+    records = tables.flight_records(spark, small_dir)
+    records.write.parquet(target)
+    before = {(r.carrier, r.day): r.flights for r in jobs.daily_delay_rate(spark, data, out).collect()}
+    last = max(versioned.complete_versions(spark, out + "/daily"))
+    one = records.where(cleaning.is_clean()).orderBy(F.desc("recorded_at")).limit(1)
+    one.withColumn("record_id", F.lit(-1).cast("long")).write.mode("append").parquet(target)  # made up: one more flight
+    after = {(r.carrier, r.day): r.flights for r in jobs.daily_delay_rate(spark, data, out).collect()}
+    written = versioned.read_versions(spark, out + "/daily").where(F.col("version") > last).collect()
+    assert [(r.carrier, r.day) for r in written] == [k for k in after if after[k] != before.get(k)] and len(written) == 1
+
+
+def test_a_batch_of_reports_writes_only_its_winners(spark, small_dir, scratch_dir):
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
+    tables.flight_records(spark, small_dir).write.parquet(os.path.join(data, "flight_records.parquet"))
+    reports, target = tables.delay_updates(spark, small_dir), os.path.join(data, "delay_updates.parquet")
+    reports.write.parquet(target)
+    jobs.merge_delay_updates(spark, data, out)
+    last = max(versioned.complete_versions(spark, out + "/winners"))
+    known = reports.join(tables.flight_records(spark, small_dir), "record_id", "left_semi").orderBy("update_id").limit(1)
+    # Made up: a later report for one record.
+    known.withColumn("update_id", F.lit(1 << 40)).withColumn("reported_at", F.expr("timestamp'2100-01-01'")).withColumn(
+        "delay", F.lit(77).cast(reports.schema["delay"].dataType)
+    ).write.mode("append").parquet(target)
+    merged = jobs.merge_delay_updates(spark, data, out)
+    written = versioned.read_versions(spark, out + "/winners").where(F.col("version") > last).collect()
+    assert [r.update_id for r in written] == [1 << 40]
+    assert [r.delay for r in merged.where(F.col("record_id") == written[0].record_id).collect()] == [77]
+
+
 def test_merge_stream_matches_batch_merge_after_restart(spark, small_dir, scratch_dir):
     from tarmac.plans import updates
 
