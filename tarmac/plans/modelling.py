@@ -25,7 +25,7 @@ from tarmac.operators import encoding, metrics
 from tarmac.operators.splitting import with_folds
 from tarmac.plans import preparation
 from tarmac.sources import tables, versioned
-from tarmac.sources.models import load_model, model_exists, save_model
+from tarmac.sources.models import load_model, model_exists, refuse_existing, save_model
 
 # Search spaces of the three tuned models.
 LINEAR_GRID = {
@@ -512,11 +512,8 @@ def duration_pipeline(encoders: PipelineModel, fit: regressors.LinearFit) -> Pip
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> str:
-    """Folder where the duration model trained on ``data_dir`` is published."""
-    key = workspace.input_tag(
-        workspace.data_fingerprint(spark, tables.table_path(data_dir, "flight_records")), workspace.code_version()
-    )
-    return workspace.job_folder(spark, "models", "duration", key)
+    """Folder of the duration model published for ``data_dir``; new records do not change it."""
+    return workspace.job_folder(spark, "models", "duration", workspace.input_tag(tables.table_path(data_dir, "flight_records")))
 
 
 def linear_study(
@@ -527,18 +524,18 @@ def linear_study(
     All 90 candidates are written with their mean fold RMSE.  The tuned model is
     saved with its encoders to ``model_dir``; an existing model there is only
     replaced (by a newer version) when ``overwrite`` is true.  Without a
-    ``model_dir`` the model is published as a new version in the registry for
-    this data.
+    ``model_dir`` the model stays in the folder of this run; to publish it for the
+    scoring jobs pass :func:`model_registry`.
     """
+    folder = workspace.run_folder(spark, "linear_study")
+    model_dir = model_dir or folder + "/model"
+    refuse_existing(spark, model_dir, overwrite)
     prepared = preparation.prepare_regression(spark, data_dir)
     rows = _penalty_rows(prepared)
     result = linear_search(spark, data_dir, prepared)
-    folder = workspace.run_folder(spark, "linear_study")
     result.frame(spark, LINEAR_COLUMNS, "mean_rmse").write.parquet(folder + "/candidates")
     best = _best_linear(result, STUDY_ORDER)
     tuned = _refit_linear(prepared, best)
-    if model_dir is None:
-        model_dir, overwrite = model_registry(spark, data_dir), True
     save_model(duration_pipeline(prepared.encoders, tuned), model_dir, overwrite=overwrite)
     rows.append(
         ("tuned", float(best["regParam"]), float(best["elasticNetParam"]), bool(best["fitIntercept"]),

@@ -42,6 +42,12 @@ def model_exists(spark: SparkSession, path: str) -> bool:
     return any(done for _, done in _versions(spark, path))
 
 
+def refuse_existing(spark: SparkSession, path: str, overwrite: bool = False) -> None:
+    """Raise ``FileExistsError`` when ``path`` holds a complete model, unless ``overwrite`` is true."""
+    if not overwrite and model_exists(spark, path):
+        raise FileExistsError(f"a model is already saved at {path}; pass overwrite=True to replace it")
+
+
 def save_model(model, path: str, overwrite: bool = False) -> str:
     """Save ``model`` (a ``PipelineModel`` or any ML model) to the folder ``path``.
 
@@ -49,9 +55,8 @@ def save_model(model, path: str, overwrite: bool = False) -> str:
     ``overwrite`` is false.  Returns the folder of the written version.
     """
     spark = SparkSession.getActiveSession()
+    refuse_existing(spark, path, overwrite)
     versions = _versions(spark, path)
-    if any(done for _, done in versions) and not overwrite:
-        raise FileExistsError(f"a model is already saved at {path}; pass overwrite=True to replace it")
     number = (versions[-1][0] + 1) if versions else 1
     target = f"{path.rstrip('/')}/v{number:06d}"
     if not isinstance(model, PipelineModel):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.models import regressors
 from tarmac.plans import modelling, preparation, scoring
+from tarmac.sources import tables
 from tarmac.sources.models import save_model
 
 
@@ -112,6 +113,23 @@ def test_scoring_with_published_model_marks_every_record(spark, small_dir, scrat
     assert out.where((F.col("status") == "scored") != F.col("prediction").isNotNull()).count() == 0
 
 
+def test_scoring_never_trains_and_outlives_new_records(spark, small_dir, scratch_dir):
+    target = scratch_dir + "/flight_records.parquet"
+    records = tables.flight_records(spark, small_dir)
+    records.write.parquet(target)
+    with pytest.raises(FileNotFoundError):
+        scoring.score_with_saved_model(spark, scratch_dir)
+    prepared = preparation.prepare_regression(spark, small_dir)
+    folder = modelling.model_registry(spark, scratch_dir)
+    save_model(modelling.duration_pipeline(prepared.encoders, regressors.fit_linear(prepared.train())), folder)
+    before = scoring.score_with_saved_model(spark, scratch_dir).count()
+    # Made up: one more record.
+    records.limit(1).withColumn("record_id", F.lit(-1).cast("long")).write.mode("append").parquet(target)
+    assert scoring.score_with_saved_model(spark, scratch_dir).count() == before + 1
+    with pytest.raises(FileExistsError):
+        modelling.linear_study(spark, scratch_dir, model_dir=folder)
+
+
 def test_published_search_is_reused_only_for_the_same_input(spark, small_dir, scratch_dir, monkeypatch):
     calls = []
     real = modelling._logistic_search
