@@ -46,9 +46,6 @@ class _WordEncoder(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.reset()
 
     def reset(self) -> None:
@@ -62,26 +59,18 @@ class _WordEncoder(dict):
         return index
 
     def learn(self) -> None:
-        """Encode the new words: letters-only ones many at a time, with or without a stop or comma.
+        """Encode the new words, many at a time; a token belongs to the word that it was made from.
 
-        Letters are one run of tokens, of which only the last ends a word, and so is the stop.
+        What a word turns into need not be one run of letters: the dotted capital I becomes a letter and a dot.
         """
         lengths, begins = np.zeros(len(self.new), np.int64), np.zeros(len(self.new), np.int64)
-        runs = np.array([1 if w.isalpha() else 2 * (w[-1:] in (".", ",") and w[:-1].isalpha()) for w in self.new], np.int64)
-        plain = np.flatnonzero(runs)
-        for at in range(0, len(plain), 500):
-            group = plain[at : at + 500]
-            line = " ".join([self.new[i] for i in group])
-            ids = np.array(self.tokenizer.encode(line, add_special_tokens=False).ids, np.uint32)
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1)[np.cumsum(runs[group]) - 1]
-            begins[group] = np.append(0, ends[:-1]) + len(self.ids)
-            lengths[group] = np.diff(ends, prepend=0)
-            self.ids.frombytes(ids.tobytes())
-        other = np.flatnonzero(runs == 0)
-        encoded = self.tokenizer.encode_batch([self.new[i] for i in other], add_special_tokens=False)
-        for i, e in zip(other, encoded, strict=True):
-            begins[i], lengths[i] = len(self.ids), len(e.ids)
-            self.ids.extend(e.ids)
+        for at in range(0, len(self.new), 500):
+            group = self.new[at : at + 500]
+            starts = np.cumsum([0, *(len(w) + 1 for w in group)])
+            encoded = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            ends = np.searchsorted([start for start, _ in encoded.offsets], starts)
+            begins[at : at + 500], lengths[at : at + 500] = ends[:-1] + len(self.ids), np.diff(ends)
+            self.ids.extend(encoded.ids)
         self.begins.frombytes(begins.tobytes())
         self.lengths.frombytes(lengths.tobytes())
         self.new = []

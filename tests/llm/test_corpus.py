@@ -135,6 +135,7 @@ def test_packing_is_gapless_and_complete(docs, nothing):
 def test_special_tokens_and_odd_spaces_encode_as_the_tokenizer_does():
     encoder = packing._encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["A<|endoftext|>b", "x y\tZ  q", "it's 12,5%, d'A.", "é ́x ÀÉ. ΣΑΣ", "", "\n\n"]
+    texts += ["hello İstanbul city river", "İ. क़लम DİYARBAKIR, river city", "x İ<|endoftext|> y"]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
