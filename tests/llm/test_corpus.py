@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -165,6 +166,35 @@ def test_secrets_are_told_from_lookalikes(spark):
     assert [(r.doc_id, r.secret, r.start) for r in found] == [(1, key, 13)]
 
 
+def test_secrets_are_found_however_they_are_written(spark):
+    """All values are made up for this test."""
+    lines, plain = [], []
+    for i in range(40):
+        hex_ = hashlib.sha1(f"made up {i}".encode()).hexdigest()
+        b64 = base64.b64encode(hashlib.sha256(f"made up {i}".encode()).digest()).decode()
+        word = re.sub("[+/=]", "x", b64)[:36]
+        lines += [f"{lead}|{key}" for lead, key in [
+            ("password=", hex_), ("export API_KEY=", hex_), ("AWS_SECRET_ACCESS_KEY=", b64[:40]), ("run it with ", "ghp_" + word),
+            ("S3_BUCKET_2_SECRET_KEY=", b64), ('fix of the commit: token = "', hex_), ("https://example.org/?page=2&access_token=", hex_),
+            ("password=", hex_[:18]),
+        ]]
+        plain += [f"the auth token fix is in commit {hex_}", f"checksum={hex_}", f"password reset, order number {10**17 + i}", f"see secret_image_file_name_{2000 + i}.png"]
+    rows = [(i, line.replace("|", "")) for i, line in enumerate(lines)] + [(1000 + i, line) for i, line in enumerate(plain)]
+    want = {(i, line.split("|")[1], line.index("|")) for i, line in enumerate(lines)}
+    model = secret_scan.train(secret_scan.labelled_findings(spark))
+    found = {(r.doc_id, r.secret, r.start) for r in secret_scan.find_secrets(spark.createDataFrame(rows, DOCS), model).collect()}
+    missed, wrong = [lines[i] for i, *_ in want - found], [dict(rows)[i] for i, *_ in found - want]
+    assert (missed, wrong) == ([], [])
+
+
+def test_every_place_of_a_secret_is_reported(spark):
+    key = hashlib.sha1(b"made up as well").hexdigest()
+    text = f"é😀 password={key}\n\nagain {key}, {key}"
+    docs = spark.createDataFrame([(1, text), (1, text)], DOCS)
+    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_findings(spark))).collect()
+    assert sorted(r.start for r in found) == [m.start() for m in re.finditer(key, text)]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     key = hashlib.sha1(b"also made up").hexdigest()
     rows = [(1, f'token = "{key}"', 49, "x"), (1, f'token = "{key}"', 49, "x"), (None, None, None, "y")]
