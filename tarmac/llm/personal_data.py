@@ -2,8 +2,8 @@
 
 Patterns find what is written in full.  A skip-chain conditional random field
 adds what they miss because it is written differently: candidates in a text
-(digit groups and strings with an ``@``) form a chain, and those that repeat or resemble one another are linked
-over any distance, so that an entity found once labels its other mentions (loopy belief propagation).
+(digit groups and strings with an ``@``) form a chain, and those that repeat or resemble one that a pattern found are
+linked to it over any distance, so that an entity found once labels all its other mentions (loopy belief propagation).
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 #: The field is fitted on at most this many documents, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 2000
+#: Beliefs settle after some 20 rounds; this only ends the rare ones that swing for ever.
+_MOST_ROUNDS = 1000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -130,19 +132,28 @@ class EntityField:
         self.skip = float(np.clip(np.log(agree / differ), 3, 8))
         return self
 
-    def infer(self, x: np.ndarray, known: list[int], alike: list[str], rounds: int = 12) -> np.ndarray:
-        """Beliefs in the labels of every candidate; ``known`` labels are fixed, -1 is open."""
+    def infer(self, x: np.ndarray, known: list[int], alike: list[str]) -> np.ndarray:
+        """Beliefs in the labels of every candidate; ``known`` labels are fixed, -1 is open.
+
+        An open candidate is linked to the last known one like it, or else the first after it, so repeats do not
+        outvote what is known.  Where none is known, each is linked to the one before.
+        """
         own = x @ self.features
         own -= np.logaddexp.reduce(own, 1, keepdims=True)
         for i, label in enumerate(known):
             if label >= 0:
-                own[i] = np.where(np.arange(5) == label, 0, -50)
+                own[i] = np.where(np.arange(5) == label, 0, -1e9)  # no number of links outweighs it
         edges = [(i, i + 1, self.next_) for i in range(len(known) - 1)]
         last: dict[str, int] = {}
+        for i in range(len(known) - 1, -1, -1):
+            if known[i] >= 0:
+                last[alike[i]] = i
+        found = set(last)
         for i, key in enumerate(alike):
-            if key in last:
+            if known[i] < 0 and key in last:
                 edges.append((last[key], i, self.skip * np.eye(5)))
-            last[key] = i
+            if known[i] >= 0 or key not in found:
+                last[key] = i
         if not edges:
             return np.exp(own)
         a, b = np.array([e[0] for e in edges]), np.array([e[1] for e in edges])
@@ -151,11 +162,14 @@ class EntityField:
         tie = np.concatenate([tie, tie.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(to)), len(a))
         sent = np.zeros((len(to), 5))
-        for _ in range(rounds):
+        for _ in range(_MOST_ROUNDS):
             belief = own.copy()
             np.add.at(belief, to, sent)
             new = np.logaddexp.reduce((belief[from_] - sent[back])[:, :, None] + tie, 1)
-            sent = 0.5 * sent + 0.5 * (new - np.logaddexp.reduce(new, 1, keepdims=True))
+            change = 0.5 * (new - np.logaddexp.reduce(new, 1, keepdims=True) - sent)
+            sent += change
+            if np.abs(change).max() < 1e-4:
+                break
         belief = own.copy()
         np.add.at(belief, to, sent)
         return np.exp(belief - np.logaddexp.reduce(belief, 1, keepdims=True))
@@ -174,12 +188,14 @@ def added_spans(text: str, field: EntityField) -> tuple[list[Span], list[Span]]:
         return base, []
     words = [text[s.start : s.end] for s in every]
     alike = [likeness(w) for w in words]
+    # Only a link tells a mention from a number that merely has as many digits, such as one that fails the card checksum.
     known = {key for s, key in zip(every, alike, strict=True) if s.kind >= 0}
-    if not any(s.kind < 0 and key in known for s, key in zip(every, alike, strict=True)):
+    linked = [s.kind < 0 and key in known for s, key in zip(every, alike, strict=True)]
+    if not any(linked):
         return base, []
     belief = field.infer(np.array([describe(w) for w in words], float), [s.kind + 1 if s.kind >= 0 else -1 for s in every], alike)
     labels = belief.argmax(1)
-    return base, [Span(s.start, int(k) - 1, s.end) for s, k in zip(every, labels, strict=True) if s.kind < 0 and k > 0]
+    return base, [Span(s.start, int(k) - 1, s.end) for s, k, new in zip(every, labels, linked, strict=True) if new and k > 0]
 
 
 def train(docs: DataFrame) -> EntityField:

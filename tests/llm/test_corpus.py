@@ -230,6 +230,14 @@ def test_personal_data_patterns_and_linked_mentions():
     assert personal_data.pattern_spans("0" * 50_000 + "1.1.1.1")[0].kind == 1
 
 
+@pytest.mark.parametrize("repeats", [1, 2, 10, 50])
+def test_every_repeat_of_a_known_number_is_found(repeats):
+    first, again = "call +1 (555) 010-9999", " or (555) 010-9999"  # made up
+    for text, start in ((first + again * repeats, 26), (again * repeats + " " + first, 4)):
+        _, more = personal_data.added_spans(text, personal_data.EntityField())
+        assert more == [personal_data.Span(start + 18 * i, 3, start + 18 * i + 14) for i in range(repeats)]
+
+
 def test_main_text_of_articles():
     page = """<html><head><title>t</title><script>var a="<p>no</p>"</script></head><body><nav><a href=x>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><header><h1>A &amp; B</h1></header><p><b>One
