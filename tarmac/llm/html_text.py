@@ -30,6 +30,11 @@ _FRAME_NAMES = re.compile(
     r"newsletter|subscribe|share|social|related|comments?|replies|disqus|pagination|pager|login|search|widget|toolbar|copyright)($|[\s_-])",
     re.I,
 )
+#: Names that tell of a page's layout or state, such as has-sidebar, no-sidebar and comments-open, not what the element holds.
+_STATE_NAMES = re.compile(r"(^|[_-])(has|no|with|without|is|hide|show)[_-]|[_-](open|opened|closed|on|off|enabled|disabled)$", re.I)
+#: Frames whose articles are not the page's own: comments, and teasers of other pages.
+_OTHERS = frozenset("nav footer aside".split())
+_OTHERS_NAMES = re.compile(r"(^|[_-])(related|comments?|replies|disqus|promo\w*|sponsor\w*|footer)($|[_-])", re.I)
 _MAIN_NAMES = re.compile(r"(^|[\s_-])(article|content|main|post|story|entry|body)($|[\s_-])", re.I)
 _WHITE = re.compile(r"\s+")
 
@@ -42,24 +47,34 @@ class Block(NamedTuple):
     main: bool  # inside an article or main element
 
 
+def _frame(tag: str, names: list[str]) -> int:
+    """Whether an element frames the article: 0 no, 1 unless an article lies in it, 2 even then."""
+    if tag in ("html", "body"):
+        return 0
+    names = [n for n in names if _FRAME_NAMES.search(n) and not _STATE_NAMES.search(n)]
+    if tag in _OTHERS or any(_OTHERS_NAMES.search(n) for n in names):
+        return 2
+    return int(tag in _FRAME or bool(names))
+
+
 class _Blocks(HTMLParser):
     """Cuts a page into text blocks.  Unclosed and stray tags are put up with."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, unseen, framed, main
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, unseen, framed as by _frame, main
         self.parts: list[str] = []
         self.linked = self.links = 0
         self.found: list[Block] = []
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def _state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False)
 
     def _end_block(self) -> None:
         text = _WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
             _, framed, main = self._state()
-            self.found.append(Block(text, text.count(" ") + 1, min(1.0, self.linked / len(text)), framed, main))
+            self.found.append(Block(text, text.count(" ") + 1, min(1.0, self.linked / len(text)), framed > 0, main))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -75,10 +90,12 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self.links += 1
         elif tag not in _INLINE:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            own = tag in ("article", "main") or bool(names) and bool(_MAIN_NAMES.search(names))
+            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split()
+            own = tag in ("article", "main") or any(_MAIN_NAMES.search(n) for n in names)
+            if tag == "main" or tag == "article" and not main and framed < 2:
+                framed = 0  # what lies around the article does not make it a frame
             # A page header is a frame; a header within the article is part of it.
-            framed = framed or tag in _FRAME or tag == "header" and not main or bool(names) and bool(_FRAME_NAMES.search(names))
+            framed = max(framed, _frame(tag, names), int(tag == "header" and not main))
             main = main or own
         self.open.append((tag, unseen or tag in _UNSEEN, framed, main))
 
@@ -134,10 +151,18 @@ LABELLED_BLOCKS = [
     (35, 0.0, 30, 0.1, 4, 0.9, 0, 0, 1), (4, 0.9, 3, 1.0, 5, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0),
     (15, 0.9, 4, 1.0, 12, 0.8, 0, 0, 0), (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0), (4, 0.0, 3, 0.0, 2, 0.5, 0, 0, 0),
     (40, 0.8, 5, 0.9, 6, 1.0, 0, 0, 0), (5, 0.0, 2, 0.0, 0, 0.0, 0, 0, 0), (6, 0.5, 3, 0.9, 4, 0.8, 0, 0, 0),
+    # Only and last blocks, then first ones and those between links, outside main elements.
+    (1, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (12, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (300, 0.1, 0, 0.0, 0, 0.0, 0, 0, 1),
+    (5, 1.0, 0, 0.0, 0, 0.0, 0, 0, 0), (60, 0.9, 0, 0.0, 0, 0.0, 0, 0, 0), (40, 0.0, 60, 0.0, 0, 0.0, 0, 0, 1),
+    (9, 0.0, 80, 0.0, 0, 0.0, 0, 0, 1), (70, 0.1, 45, 0.1, 0, 0.0, 0, 0, 1), (60, 0.0, 3, 1.0, 0, 0.0, 0, 0, 1),
+    (25, 0.0, 2, 0.0, 0, 0.0, 0, 0, 1), (30, 0.9, 50, 0.0, 0, 0.0, 0, 0, 0), (6, 1.0, 60, 0.0, 0, 0.0, 0, 0, 0),
+    (3, 0.0, 4, 1.0, 0, 0.0, 0, 0, 0), (60, 0.0, 0, 0.0, 50, 0.0, 0, 0, 1), (8, 0.0, 0, 0.0, 60, 0.0, 0, 0, 1),
+    (45, 0.0, 4, 1.0, 5, 1.0, 0, 0, 1), (80, 0.1, 2, 1.0, 3, 1.0, 0, 0, 1), (70, 0.9, 60, 0.0, 50, 0.0, 0, 0, 0),
+    (8, 1.0, 55, 0.0, 60, 0.0, 0, 0, 0), (50, 0.9, 4, 1.0, 70, 0.0, 0, 0, 0),
 ]
 
 
-def grow(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | bool:
+def grow(x: np.ndarray, y: np.ndarray, depth: int = 7) -> tuple | bool:
     """A decision tree by least Gini impurity: ``(feature, threshold, up to it, above it)``, or a label at a leaf."""
     if depth == 0 or y.all() or not y.any():
         return bool(y.mean() >= 0.5)

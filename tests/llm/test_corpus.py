@@ -246,6 +246,17 @@ def test_main_text_of_articles():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav><a>x") == ""
 
 
+def test_main_text_whatever_the_layout():
+    long = prose(1, 40)
+    assert html_text.main_text("<body><p>text</p></body>") == "text"
+    assert html_text.main_text(f"<body><h1>Title</h1><p>{long}</p><p>{long}</p></body>") == f"Title\n{long}\n{long}"
+    for outer in ("has-sidebar", "no-sidebar comments-open", "right-sidebar"):
+        for tag in ("body", "div"):
+            page = f'<{tag} class="{outer}"><nav><a href=x>Home</a></nav><article><p>{long}</p><p>End.</p></article><div class="sidebar"><p>Other</p></div></{tag}>'
+            assert html_text.main_text(page) == f"{long}\nEnd."
+    assert html_text.main_text(f"<p>{long}</p><p><a href=x>{long}</a></p><div id=comments><article><p>{long}</p></article></div>") == long
+
+
 def test_co_training_on_held_out_documents(spark):
     row = lambda i, good: (i, "\n".join((prose(70 * i + k, 15) if good else prose(70 * i + k, 15).upper().replace(" ", "!! ")) for k in range(4)), f"s{i % 2 if i % 5 else good}", "en", 400)
     docs = spark.createDataFrame([row(i, i % 3 > 0) for i in range(240)] + [(None, None, None, None, None)], f"{DOCS}, source string, lang string, n_chars long")
