@@ -53,7 +53,7 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     Bit ``i % 64`` of ``keep[i // 64]`` is set where line ``i`` stays; words beyond the last dropped line are left out.
     Of a repeated line, all occurrences in the document with the largest ``doc_id`` stay.
     """
-    lines = _keyed_lines(docs)
+    lines = stored(_keyed_lines(docs), "keyed_lines")
     in_document = Window.partitionBy("key_1", "key_2", "doc_id").orderBy("pos")
     first = lines.select("key_1", "key_2", "doc_id", "pos").repartitionByRange("key_1", "key_2", "doc_id")
     first = first.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
