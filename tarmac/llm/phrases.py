@@ -9,12 +9,14 @@ with it byte by byte, and counts texts.  Their sums are exact, whatever fingerpr
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,10 +91,11 @@ def _split(prints: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return bucket.astype(np.int64), (prints & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def _places(value: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of a bucket's part of the filter that stand for each value."""
+def _places(value: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The four bits of a bucket's part of the filter that stand for each value."""
     h = textbytes.mixed(value.astype(np.uint64))
-    return (h % np.uint64(bits)).astype(np.int64), ((h >> np.uint64(32)) % np.uint64(bits)).astype(np.int64)
+    for shift in (0, 16, 32, 48):
+        yield (h >> np.uint64(shift) & np.uint64(bits - 1)).astype(np.int64)
 
 
 def _frequent(docs: DataFrame, buckets: int, bits: int) -> np.ndarray:
@@ -157,23 +160,29 @@ def count_phrases(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("text", "lang")
     buckets = n_buckets(spark)
-    bits = min(1 << 13, 1 << (_FILTER_BITS // buckets).bit_length() - 1)
+    bits = min(1 << 14, 1 << (_FILTER_BITS // buckets).bit_length() - 1)
     passes = spark.sparkContext.broadcast(_frequent(docs, buckets, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[tuple[str, int, bytes | None]] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            lang, words, phrase = zip(*held, strict=True) if held else ((),) * 3
-            columns = [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(words, pa.int32()), pa.array(held.values(), pa.int64())]
+        held: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, found in held.items():
+                bucket = np.fromiter((crc32(p) % buckets for p in found), np.int32, len(found))
+                order = np.argsort(bucket, kind="stable")
+                own, begin = np.unique(bucket[order], return_index=True)
+                n = np.fromiter(found.values(), np.int64, len(found))[order]
+                phrase = list(found)
+                packed = [b"\n".join(phrase[i] for i in part) for part in np.split(order, begin[1:])]
+                columns = [pa.array([lang] * len(own)), pa.array(own), pa.array(packed, pa.binary()), pa.array([x.tobytes() for x in np.split(n, begin[1:])], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "phrases", "n"])
             held.clear()
-            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
 
         for languages, phrases in _slices(batches):
             for words, p in enumerate(phrases, 1):
                 if words == 1:
                     for row, n in enumerate(np.bincount(p.row).tolist()):
-                        held[languages[row], 0, None] += n
+                        held[languages[row]][b""] += n
                 bucket, value = _split(p.print, buckets)
                 found = np.ones(len(value), bool)
                 for place in _places(value, bits):
@@ -182,14 +191,26 @@ def count_phrases(docs: DataFrame) -> DataFrame:
                 _, first, which, n = np.unique(p.print[at], return_index=True, return_inverse=True, return_counts=True)
                 other = np.flatnonzero(~_alike(p, at, at[first[which]]))
                 np.subtract.at(n, which[other], 1)
+                text = p.data.tobytes()
                 for i, times in [*zip(at[first].tolist(), n.tolist(), strict=True), *((i, 1) for i in at[other].tolist())]:
-                    held[languages[p.row[i]], words, p.data[p.start[i] : p.end[i]].tobytes()] += times
-            if len(held) > _HELD_PHRASES:
-                yield flush()
-        yield flush()
+                    held[languages[p.row[i]]][text[p.start[i] : p.end[i]]] += times
+            if sum(map(len, held.values())) > _HELD_PHRASES:
+                yield from flush()
+        yield from flush()
 
-    counts = docs.mapInArrow(count, "lang string, phrase string, words int, n long")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= LEAST_COUNT) | F.col("phrase").isNull())
+    def add(table: pa.Table) -> pa.Table:
+        """The sums of a bucket; phrases hold no line breaks, so they travel as lines."""
+        phrase = pa.array([p for part in table["phrases"] for p in part.as_py().split(b"\n")], pa.binary()).cast(pa.string())
+        n = np.concatenate([np.frombuffer(part.as_py(), np.int64) for part in table["n"]])
+        sums = pa.table({"phrase": phrase, "n": n}).group_by("phrase").aggregate([("n", "sum")])
+        sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], LEAST_COUNT), pc.equal(sums["phrase"], "")))
+        lang = pa.repeat(table["lang"][0], len(sums))
+        return pa.table({"lang": lang, "phrase": sums["phrase"], "n": sums["n_sum"]})
+
+    counts = docs.mapInArrow(count, "lang string, bucket int, phrases binary, n binary")
+    counts = counts.groupBy("lang", "bucket").applyInArrow(add, "lang string, phrase string, n long")
+    words = F.size(F.split("phrase", " "))
+    return counts.select("lang", F.nullif("phrase", F.lit("")).alias("phrase"), F.when(F.col("phrase") == "", 0).otherwise(words).alias("words"), "n")
 
 
 def _joined(words: Column, start: Column | int, length: Column | int) -> Column:
