@@ -17,11 +17,11 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac import workspace
+from tarmac.operators.running import running_totals
 
 
 def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -102,17 +102,6 @@ def rmse(scored: DataFrame, actual: str, prediction: str = "prediction") -> Data
     return scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder so the steps reading it do not recompute it.
-
-    The per-score counts feed both the range windows and the range offsets;
-    checkpointing them once keeps the scored input (often a whole cleaning and
-    scoring plan) from being evaluated twice and fixes which range a score is in.
-    """
-    workspace.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def ranked_scores(
     scored: DataFrame,
     label: str = "label",
@@ -123,10 +112,8 @@ def ranked_scores(
     """One row per group of ``by`` and distinct score with class counts at and below it.
 
     Columns: ``by..., score, pos, neg, pos_below, neg_below`` where the ``_below``
-    counts cover rows of the group with a strictly lower score.  Spark sorts the
-    distinct scores into partitions, ``ranges`` of them if given.  The running
-    counts are those within a partition (a window) plus the group's totals in
-    earlier ones, so no task ever holds a whole group.
+    counts cover rows of the group with a strictly lower score.  No task ever
+    holds a whole group (see :func:`running_totals`).
     """
     by = list(by)
     lab = F.col(label).cast("double")
@@ -135,33 +122,8 @@ def ranked_scores(
         .groupBy(*by, score)
         .agg(F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg"))
     )
-    in_order = per_score.repartitionByRange(*([ranges] if ranges else []), *by, score)
-    ranged = _materialized(in_order.withColumn("rng", F.spark_partition_id()))
-    earlier = Window.partitionBy(*by).orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*by, "rng")
-        .agg(F.sum("pos").alias("rng_pos"), F.sum("neg").alias("rng_neg"))
-        .select(
-            *by,
-            "rng",
-            F.coalesce(F.sum("rng_pos").over(earlier), F.lit(0)).alias("pos_before_rng"),
-            F.coalesce(F.sum("rng_neg").over(earlier), F.lit(0)).alias("neg_before_rng"),
-        )
-    )
-    inside = Window.partitionBy(*by, "rng").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (
-        ranged.withColumn("pos_in", F.coalesce(F.sum("pos").over(inside), F.lit(0)))
-        .withColumn("neg_in", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-        .join(offsets, by + ["rng"])
-    )
-    return ranked.select(
-        *by,
-        score,
-        "pos",
-        "neg",
-        (F.col("pos_before_rng") + F.col("pos_in")).alias("pos_below"),
-        (F.col("neg_before_rng") + F.col("neg_in")).alias("neg_below"),
-    )
+    ranked = running_totals(per_score, by, score, ["pos", "neg"], ranges)
+    return ranked.withColumnsRenamed({"pos_before": "pos_below", "neg_before": "neg_below"})
 
 
 def roc_auc(

@@ -86,17 +86,22 @@ def merge_delay_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_merge(spark, data_dir).merged
 
 
+def refreshed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows of the flight records after merging all delay reports.
+
+    Records whose merged delay is NULL drop out; records that gained a delay join.
+    """
+    run = run_merge(spark, data_dir)
+    records = cleaning.one_per_record(tables.flight_records(spark, data_dir))
+    return cleaning.clean_rows(merge.with_merged_delay(records, run.winners))
+
+
 def retrain_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit default logistic regression on the classification set rebuilt after merging reports.
 
-    Records whose merged delay is NULL drop out; records that gained a delay join.
     The refreshed prepared set is written before fitting.
     """
-    run = run_merge(spark, data_dir)
-    records = tables.flight_records(spark, data_dir)
-    refreshed = merge.with_merged_delay(cleaning.one_per_record(records), run.winners)
-    clean_rows = cleaning.clean_rows(refreshed)
-    table, encoders = preparation.build_classification_set(clean_rows)
+    table, encoders = preparation.build_classification_set(refreshed_rows(spark, data_dir))
     prepared = preparation.write_prepared(spark, "retrain_with_updates", table, encoders, None)
     coefficients = classifiers.logistic_coefficients(classifiers.fit_logistic(prepared.train()))
     counts = prepared.table.agg(

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tarmac.plans import evaluation, ingest, preparation, reports, streams, updates
+from tarmac.plans import evaluation, history, ingest, monitoring, preparation, reports, streams, updates
 
 from tests.helpers import assert_same_rows
 
@@ -47,6 +47,9 @@ CASES = [
     (streams.stream_merge_delay_updates, updates.MERGE_DELAY_UPDATES_SQL),
     (streams.stream_daily_delay_rate, streams.STREAM_DAILY_DELAY_RATE_SQL),
     (streams.stream_feed_ingest, ingest.FLIGHT_CSV_INGEST_SQL),
+    (history.flight_delay_history, history.FLIGHT_DELAY_HISTORY_SQL),
+    (monitoring.input_drift_by_month, monitoring.INPUT_DRIFT_BY_MONTH_SQL),
+    (monitoring.reconcile_sources, monitoring.RECONCILE_SOURCES_SQL),
 ]
 
 
@@ -56,6 +59,9 @@ def test_job_matches_expected_sql(spark, small_dir, job, sql):
 
 
 ODD_CASES = [
+    (history.flight_delay_history, history.FLIGHT_DELAY_HISTORY_SQL),
+    (monitoring.input_drift_by_month, monitoring.INPUT_DRIFT_BY_MONTH_SQL),
+    (monitoring.reconcile_sources, monitoring.RECONCILE_SOURCES_SQL),
     (preparation.clean_flights, preparation.CLEAN_FLIGHTS_SQL),
     (preparation.flight_data_audit, preparation.FLIGHT_DATA_AUDIT_SQL),
     (preparation.null_profile, preparation.NULL_PROFILE_SQL),
