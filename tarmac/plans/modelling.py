@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import workspace
-from tarmac.models import classifiers, regressors, selection
+from tarmac.models import classifiers, least_squares, regressors, selection
 from tarmac.models.common import small_frame, with_vectors
 from tarmac.operators import encoding, metrics
 from tarmac.operators.splitting import with_folds
@@ -203,14 +203,9 @@ def cross_validated_metrics(spark: SparkSession, data_dir: str, folds: int = 5)
 # ---------------------------------------------------------------- regression fits
 
 
-# Coefficient reports solve to the optimum: penalised fits iterate on the driver over the
-# normal equations (no data passes), so a tight tolerance costs no cluster time.
-EXACT_FIT = {"max_iter": 20000, "tol": 1e-15}
-
-
 def _linear_report(spark: SparkSession, data_dir: str, with_zero_flag: bool, with_intercept: bool, **params) -> DataFrame:
     prepared = preparation.prepare_regression(spark, data_dir)
-    model = regressors.fit_linear(prepared.train(), **{**EXACT_FIT, **params})
+    model = regressors.fit_linear(prepared.train(), **params)
     names = regressors.regression_feature_names(prepared.encoders)
     return regressors.linear_coefficients(model, names, with_zero_flag=with_zero_flag, with_intercept=with_intercept)
 
@@ -254,13 +249,11 @@ PENALTY_VARIANTS = (
 
 
 def _penalty_rows(prepared, variants=PENALTY_VARIANTS) -> list[tuple]:
-    train = prepared.train().persist()
     rows = []
     for name, reg, alpha in variants:
-        model = regressors.fit_linear(train, reg_param=reg, elastic_net=alpha, **EXACT_FIT)
+        model = regressors.fit_linear(prepared.train(), reg_param=reg, elastic_net=alpha)
         test_rmse = metrics.rmse(model.transform(prepared.test()), "target").first()["rmse"]
         rows.append((name, reg, alpha, True, test_rmse, regressors.zero_coefficients(model)))
-    train.unpersist()
     return rows
 
 
@@ -280,8 +273,7 @@ def compare_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted regression trees for expected duration on the one-hot inputs; test-row predictions.
 
-    Returns ``record_id, target, prediction`` for every test row; the test RMSE
-    is logged.
+    Returns ``record_id, target, prediction`` for every test row.
     """
     prepared = preparation.prepare_regression(spark, data_dir)
     model = regressors.gbt_regressor().fit(_vectors(prepared.train()))
@@ -319,15 +311,10 @@ def _remembered_search(spark, data_dir, name, grid, columns, metric, compute) ->
 
 
 def _linear_search(prepared) -> selection.SearchResult:
-    return selection.cross_validate(
-        prepared.train(),
-        regressors.linear_estimator(),
-        LINEAR_GRID,
-        selection.rmse_evaluator("target"),
-        folds=5,
-        label="target",
-        budget="maxIter",
-    )
+    """All settings over all folds from one pass over the training rows."""
+    folds = least_squares.moments(with_folds(prepared.train(), 5), "target", by="fold")
+    points = selection.expand_grid(LINEAR_GRID)
+    return selection.SearchResult(points, least_squares.search(folds, points), "rmse")
 
 
 def _logistic_search(prepared) -> selection.SearchResult:
@@ -403,7 +390,6 @@ def _refit_linear(prepared, best: dict):
         reg_param=best["regParam"],
         elastic_net=best["elasticNetParam"],
         fit_intercept=best["fitIntercept"],
-        max_iter=best["maxIter"],
     )
 
 

@@ -8,7 +8,11 @@ import random
 import numpy as np
 import pytest
 
-from tarmac.models import classifiers, regressors, selection
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
+
+from tarmac.models import classifiers, least_squares, regressors, selection
 from tarmac.sources.models import load_model, save_model
 
 
@@ -33,21 +37,21 @@ def test_least_squares_matches_numpy(regression_rows):
 
 
 def test_lasso_zeroes_the_irrelevant_slot(regression_rows):
-    model = regressors.fit_linear(regression_rows, reg_param=0.05, elastic_net=1.0, max_iter=1000)
+    model = regressors.fit_linear(regression_rows, reg_param=0.05, elastic_net=1.0)
     assert model.coefficients[2] == 0.0
     assert regressors.zero_coefficients(model) >= 1
 
 
 def test_grid_is_bound_to_the_fitted_estimator():
     with pytest.raises(ValueError):
-        selection.bind_grid(regressors.linear_estimator(), [{"numTrees": 5}])
+        selection.bind_grid(LinearRegression(labelCol="target"), [{"numTrees": 5}])
 
 
 def test_budget_reuse_gives_the_same_result_as_fitting_every_cap(regression_rows):
     grid = {"maxIter": [3, 200, 300], "regParam": [0.0, 0.1], "elasticNetParam": [0.0, 1.0]}
-    ev = selection.rmse_evaluator("target")
-    fast = selection.cross_validate(regression_rows, regressors.linear_estimator(), grid, ev, 3, "target", budget="maxIter")
-    full = selection.cross_validate(regression_rows, regressors.linear_estimator(), grid, ev, 3, "target")
+    ev = RegressionEvaluator(labelCol="target", metricName="rmse")
+    fast = selection.cross_validate(regression_rows, LinearRegression(labelCol="target"), grid, ev, 3, "target", budget="maxIter")
+    full = selection.cross_validate(regression_rows, LinearRegression(labelCol="target"), grid, ev, 3, "target")
     assert fast.grid == full.grid
     assert np.allclose(fast.metrics, full.metrics, rtol=0, atol=1e-12)
 
@@ -100,6 +104,57 @@ def test_boosting_search_scores_round_prefixes_like_separate_fits(spark):
     assert np.allclose(shared.metrics, separate.metrics, atol=1e-12)
 
 
-def test_wide_linear_fits_get_a_budget_of_passes():
-    assert regressors.within_budget(4096, 20_000, 1e-15) == (20_000, 1e-15)
-    assert regressors.within_budget(4097, 20_000, 1e-15) == (regressors.PASSES_OVER_DATA, regressors.TOLERANCE_OVER_DATA)
+def one_hot_moments(carriers: int, origins: int, rows: int, seed: int) -> least_squares.Moments:
+    """Moments of made-up flights with one indicator of each block and a distance."""
+    r = np.random.default_rng(seed)
+    carrier, origin, km = r.integers(0, carriers, rows), r.integers(0, origins, rows), r.normal(500, 100, rows)
+    y = 0.1 * km + r.normal(size=carriers)[carrier] * 5 + r.normal(size=origins)[origin] + r.normal(size=rows)
+    width = carriers + origins - 1  # the last level of each block has no slot
+    slot = [np.where(carrier < carriers - 1, carrier, -1), np.where(origin < origins - 1, carriers - 1 + origin, -1), *(np.full(rows, width - 1 + i) for i in range(3))]
+    value = [np.ones(rows), np.ones(rows), km, y, np.ones(rows)]
+    m = np.zeros((width + 2, width + 2))
+    for i, v in zip(slot, value):
+        for j, w in zip(slot, value):
+            both = (i >= 0) & (j >= 0)
+            np.add.at(m, (i[both], j[both]), (v * w)[both])
+    return least_squares.Moments(m)
+
+
+@pytest.mark.parametrize("carriers,origins,penalty,mix,intercept", [
+    (8, 30, 1.0, 1.0, True), (8, 30, 0.01, 0.5, False), (8, 30, 0.001, 1.0, True), (8, 30, 0.3, 0.0, True), (300, 700, 0.01, 0.5, True), (1500, 3500, 0.3, 1.0, True)
+])
+def test_penalised_fits_meet_the_conditions_of_the_optimum(carriers, origins, penalty, mix, intercept):
+    m = one_hot_moments(carriers, origins, 30 * (carriers + origins), 4)
+    w, b = least_squares.solve(m, penalty, mix, intercept)
+    mean = m.products / m.rows
+    deviation = np.sqrt(np.diag(mean)[:-1] - mean[:-1, -1] ** 2)
+    s, s_y = deviation[:-1], deviation[-1]
+    slope = (mean @ np.append(w, [-1.0, b]))[:-2] / s + penalty * (1 - mix) / s_y * s * w
+    assert np.allclose(slope[w != 0], -penalty * mix * np.sign(w[w != 0]), atol=1e-8)
+    assert np.all(np.abs(slope[w == 0]) <= penalty * mix + 1e-8)
+    assert (b == 0.0) if not intercept else abs((mean @ np.append(w, [-1.0, b]))[-1]) < 1e-8
+
+
+def test_moments_of_sparse_and_dense_rows_are_sums_of_products(spark, regression_rows):
+    folds = least_squares.moments(regression_rows.selectExpr("*", "int(record_id % 3) as fold"), "target", by="fold")
+    pdf = regression_rows.toPandas()
+    x = np.column_stack([np.vstack(pdf.features.values), pdf.target.values, np.ones(len(pdf))])
+    for k, m in folds.items():
+        own = x[pdf.record_id % 3 == k]
+        assert np.allclose(m.products, own.T @ own)
+    mixed = [(1.0, Vectors.sparse(4, [1, 3], [2.0, 5.0])), (2.0, Vectors.dense([0.0, 1.0, 0.0, 3.0]))]
+    m = least_squares.moments(spark.createDataFrame(mixed, ["target", "features"]), "target")[None].products
+    assert m[1].tolist() == [0, 5, 0, 13, 4, 3] and m[3].tolist() == [0, 13, 0, 34, 11, 8]
+
+
+def test_search_equals_separate_fits_of_every_fold(regression_rows):
+    rows = regression_rows.selectExpr("*", "int(record_id % 3) as fold")
+    points = selection.expand_grid({"regParam": [0.0, 0.1], "elasticNetParam": [0.0, 1.0], "fitIntercept": [True, False]})
+    found = least_squares.search(least_squares.moments(rows, "target", by="fold"), points)
+    for p, value in zip(points, found):
+        errors = []
+        for k in range(3):
+            fit = regressors.fit_linear(rows.where(f"fold != {k}"), p["regParam"], p["elasticNetParam"], p["fitIntercept"])
+            held = fit.transform(rows.where(f"fold = {k}")).toPandas()
+            errors.append(np.sqrt(np.mean((held.prediction - held.target) ** 2)))
+        assert value == pytest.approx(np.mean(errors), rel=1e-9)
