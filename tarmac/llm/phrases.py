@@ -12,11 +12,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,14 +166,8 @@ def count_phrases(docs: DataFrame) -> DataFrame:
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, found in held.items():
-                bucket = np.fromiter((crc32(p) % buckets for p in found), np.int32, len(found))
-                order = np.argsort(bucket, kind="stable")
-                own, begin = np.unique(bucket[order], return_index=True)
-                n = np.fromiter(found.values(), np.int64, len(found))[order]
-                phrase = list(found)
-                packed = [b"\n".join(phrase[i] for i in part) for part in np.split(order, begin[1:])]
-                columns = [pa.array([lang] * len(own)), pa.array(own), pa.array(packed, pa.binary()), pa.array([x.tobytes() for x in np.split(n, begin[1:])], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "phrases", "n"])
+                phrase = pa.array(found, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found)), phrase, pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"])
             held.clear()
 
         for languages, phrases in _slices(batches):
@@ -198,17 +190,8 @@ def count_phrases(docs: DataFrame) -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    def add(table: pa.Table) -> pa.Table:
-        """The sums of a bucket; phrases hold no line breaks, so they travel as lines."""
-        phrase = pa.array([p for part in table["phrases"] for p in part.as_py().split(b"\n")], pa.binary()).cast(pa.string())
-        n = np.concatenate([np.frombuffer(part.as_py(), np.int64) for part in table["n"]])
-        sums = pa.table({"phrase": phrase, "n": n}).group_by("phrase").aggregate([("n", "sum")])
-        sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], LEAST_COUNT), pc.equal(sums["phrase"], "")))
-        lang = pa.repeat(table["lang"][0], len(sums))
-        return pa.table({"lang": lang, "phrase": sums["phrase"], "n": sums["n_sum"]})
-
-    counts = docs.mapInArrow(count, "lang string, bucket int, phrases binary, n binary")
-    counts = counts.groupBy("lang", "bucket").applyInArrow(add, "lang string, phrase string, n long")
+    counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = counts.where((F.col("n") >= LEAST_COUNT) | (F.col("phrase") == ""))
     words = F.size(F.split("phrase", " "))
     return counts.select("lang", F.nullif("phrase", F.lit("")).alias("phrase"), F.when(F.col("phrase") == "", 0).otherwise(words).alias("words"), "n")
 
