@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -159,16 +161,23 @@ def count_phrases(docs: DataFrame) -> DataFrame:
     docs = docs.select("text", "lang")
     buckets = n_buckets(spark)
     bits = min(1 << 14, 1 << (_FILTER_BITS // buckets).bit_length() - 1)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     passes = spark.sparkContext.broadcast(_frequent(docs, buckets, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, found in held.items():
-                phrase = pa.array(found, pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found)), phrase, pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"])
+        def flush() -> pa.RecordBatch:
+            lang = pa.array([v for v, found in held.items() for _ in found], pa.string())
+            phrase = pa.array([p for found in held.values() for p in found], pa.binary())
+            n = pa.array([x for found in held.values() for x in found.values()], pa.int64())
+            part = np.fromiter((crc32(p) % parts for found in held.values() for p in found), np.int32, len(n))
             held.clear()
+            order = np.argsort(part, kind="stable")
+            own, begin = np.unique(part[order], return_index=True)
+            ends = pa.array(np.append(begin, len(n)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, v.take(pa.array(order))) for v in (lang, phrase.cast(pa.string()), n)]
+            return pa.RecordBatch.from_arrays([pa.array(own), *lists], ["part", "lang", "phrase", "n"])
 
         for languages, phrases in _slices(batches):
             for words, p in enumerate(phrases, 1):
@@ -187,11 +196,18 @@ def count_phrases(docs: DataFrame) -> DataFrame:
                 for i, times in [*zip(at[first].tolist(), n.tolist(), strict=True), *((i, 1) for i in at[other].tolist())]:
                     held[languages[p.row[i]]][text[p.start[i] : p.end[i]]] += times
             if sum(map(len, held.values())) > _HELD_PHRASES:
-                yield from flush()
-        yield from flush()
+                yield flush()
+        yield flush()
 
-    counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    counts = counts.where((F.col("n") >= LEAST_COUNT) | (F.col("phrase") == ""))
+    def add(table: pa.Table) -> pa.Table:
+        """The sums of one part of the phrases."""
+        flat = pa.table({c: pc.list_flatten(table[c]) for c in ("lang", "phrase", "n")})
+        sums = flat.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+        return sums.filter(pc.or_(pc.greater_equal(sums["n"], LEAST_COUNT), pc.equal(sums["phrase"], "")))
+
+    # A task hands over all its counts for a partition of the shuffle as one row.
+    counts = docs.mapInArrow(count, "part int, lang array<string>, phrase array<string>, n array<long>")
+    counts = counts.groupBy("part").applyInArrow(add, "lang string, phrase string, n long")
     words = F.size(F.split("phrase", " "))
     return counts.select("lang", F.nullif("phrase", F.lit("")).alias("phrase"), F.when(F.col("phrase") == "", 0).otherwise(words).alias("words"), "n")
 
