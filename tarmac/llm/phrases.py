@@ -167,17 +167,17 @@ def count_phrases(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
 
-        def flush() -> pa.RecordBatch:
-            lang = pa.array([v for v, found in held.items() for _ in found], pa.string())
-            phrase = pa.array([p for found in held.values() for p in found], pa.binary())
-            n = pa.array([x for found in held.values() for x in found.values()], pa.int64())
-            part = np.fromiter((crc32(p) % parts for found in held.values() for p in found), np.int32, len(n))
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, found in held.items():
+                phrase, n = list(found), np.fromiter(found.values(), np.int64, len(found))
+                part = np.fromiter((crc32(p) % parts for p in phrase), np.int32, len(n))
+                order = np.argsort(part, kind="stable")
+                own, begin = np.unique(part[order], return_index=True)
+                split = np.split(order, begin[1:])
+                lines = pa.array([b"\n".join([phrase[i] for i in at]) for at in split], pa.binary())
+                columns = [pa.array(own), pa.repeat(lang, len(own)), lines, pa.array([n[at].tobytes() for at in split], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "lang", "phrases", "n"])
             held.clear()
-            order = np.argsort(part, kind="stable")
-            own, begin = np.unique(part[order], return_index=True)
-            ends = pa.array(np.append(begin, len(n)), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, v.take(pa.array(order))) for v in (lang, phrase.cast(pa.string()), n)]
-            return pa.RecordBatch.from_arrays([pa.array(own), *lists], ["part", "lang", "phrase", "n"])
 
         for languages, phrases in _slices(batches):
             for words, p in enumerate(phrases, 1):
@@ -196,18 +196,20 @@ def count_phrases(docs: DataFrame) -> DataFrame:
                 for i, times in [*zip(at[first].tolist(), n.tolist(), strict=True), *((i, 1) for i in at[other].tolist())]:
                     held[languages[p.row[i]]][text[p.start[i] : p.end[i]]] += times
             if sum(map(len, held.values())) > _HELD_PHRASES:
-                yield flush()
-        yield flush()
+                yield from flush()
+        yield from flush()
 
     def add(table: pa.Table) -> pa.Table:
-        """The sums of one part of the phrases."""
-        flat = pa.table({c: pc.list_flatten(table[c]) for c in ("lang", "phrase", "n")})
-        sums = flat.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
-        return sums.filter(pc.or_(pc.greater_equal(sums["n"], LEAST_COUNT), pc.equal(sums["phrase"], "")))
-
-    # A task hands over all its counts for a partition of the shuffle as one row.
-    counts = docs.mapInArrow(count, "part int, lang array<string>, phrase array<string>, n array<long>")
-    counts = counts.groupBy("part").applyInArrow(add, "lang string, phrase string, n long")
+        """The sums of one part of a language's phrases, which travel as lines: no phrase holds a line break."""
+        phrase = pc.list_flatten(pc.split_pattern(table["phrases"].cast(pa.string()), "\n"))
+        n = np.concatenate([np.frombuffer(b.as_py(), np.int64) for b in table["n"]])
+        sums = pa.table({"phrase": phrase, "n": n}).group_by("phrase").aggregate([("n", "sum")])
+        sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], LEAST_COUNT), pc.equal(sums["phrase"], "")))
+        return pa.table({"lang": pa.repeat(table["lang"][0], len(sums)), "phrase": sums["phrase"], "n": sums["n_sum"]})
+
+    # A task hands over a language's counts for a partition of the shuffle as one row.
+    counts = docs.mapInArrow(count, "part int, lang string, phrases binary, n binary")
+    counts = counts.groupBy("lang", "part").applyInArrow(add, "lang string, phrase string, n long")
     words = F.size(F.split("phrase", " "))
     return counts.select("lang", F.nullif("phrase", F.lit("")).alias("phrase"), F.when(F.col("phrase") == "", 0).otherwise(words).alias("words"), "n")
 
