@@ -55,12 +55,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def code_version() -> str:
-    """A digest of this package's source, so published results are tied to the code that made them."""
+    """A digest of this package's source, so published results are tied to the code that made them.
+
+    The corpus operators in ``llm`` publish nothing, so changes there keep all results.
+    """
     global _CODE_VERSION
     if _CODE_VERSION is None:
         root = pathlib.Path(__file__).resolve().parent
         digest = hashlib.sha1()
-        for path in sorted(root.rglob("*.py")):
+        for path in sorted(p for p in root.rglob("*.py") if p.relative_to(root).parts[0] != "llm"):
             digest.update(path.relative_to(root).as_posix().encode("utf-8"))
             digest.update(path.read_bytes())
         _CODE_VERSION = digest.hexdigest()[:12]
