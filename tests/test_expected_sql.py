@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tarmac.plans import evaluation, history, ingest, monitoring, preparation, reports, streams, updates
+from tarmac.plans import codes, evaluation, history, ingest, monitoring, preparation, reports, streams, updates
 
 from tests.helpers import assert_same_rows
 
@@ -47,6 +47,7 @@ CASES = [
     (streams.stream_merge_delay_updates, updates.MERGE_DELAY_UPDATES_SQL),
     (streams.stream_daily_delay_rate, streams.STREAM_DAILY_DELAY_RATE_SQL),
     (streams.stream_feed_ingest, ingest.FLIGHT_CSV_INGEST_SQL),
+    (codes.standardise_codes, codes.STANDARDISE_CODES_SQL),
     (history.flight_delay_history, history.FLIGHT_DELAY_HISTORY_SQL),
     (monitoring.input_drift_by_month, monitoring.INPUT_DRIFT_BY_MONTH_SQL),
     (monitoring.reconcile_sources, monitoring.RECONCILE_SOURCES_SQL),
@@ -59,6 +60,7 @@ def test_job_matches_expected_sql(spark, small_dir, job, sql):
 
 
 ODD_CASES = [
+    (codes.standardise_codes, codes.STANDARDISE_CODES_SQL),
     (history.flight_delay_history, history.FLIGHT_DELAY_HISTORY_SQL),
     (monitoring.input_drift_by_month, monitoring.INPUT_DRIFT_BY_MONTH_SQL),
     (monitoring.reconcile_sources, monitoring.RECONCILE_SOURCES_SQL),
