@@ -6,7 +6,8 @@ signature built from a prefix of one shingle more.  Rare shingles are signatures
 of their own.  Frequent ones, which copies of one text or passage share, are
 divided into cells and indexed as pairs within a cell; as one match per cell may then go
 unseen, the prefix is extended by one shingle for every cell it touches.
-Documents that share a signature are verified on their whole texts.
+Documents that share a signature are verified on their whole texts, first with the leader of
+their group.  Members of a large group that differ from its leader are indexed again, by what the leader lacks.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tarmac.llm.storage import stored
 
 WIDTH = 5
 PERCENT = 75
-#: A shingle is frequent when this many documents are seen to share it.
+#: A shingle is frequent when this many documents are seen to share it; a group is large beyond as many members.
 FREQUENT = 50
 #: Counts are kept for at most so many shingles, the most frequent ones; results do not depend on it.
 COUNTED_SHINGLES = 1 << 18
@@ -224,6 +225,76 @@ def _unsettled(groups: DataFrame, part: DataFrame) -> DataFrame:
     return groups.join(split.select("members"), "members")
 
 
+def _beside_leader(members: DataFrame, texts: DataFrame, common: np.ndarray, frequency: np.ndarray) -> DataFrame:
+    """``leader, key, component, led, n, n_leader, both, outside`` for every member of large groups.
+
+    ``both`` counts the shingles that a member shares with its leader.  ``outside`` is the prefix of
+    its other shingles, rare ones first, of which a similar member has one as well (see ``_across``).
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(256)
+        def shingles(text: str) -> np.ndarray:
+            (_, data, offsets), *_ = textbytes.slices(pa.array([text], pa.string()))
+            return textbytes.shingle_sets(data, offsets, WIDTH)[0]
+
+        for batch in batches:
+            n, n_leader, both, outside = [], [], [], []
+            for of_leader, own in zip(batch["text_leader"], batch["text_key"], strict=True):
+                x, y = shingles(own.as_py()), shingles(of_leader.as_py())
+                rest = np.setdiff1d(x, y, assume_unique=True)
+                t = len(x) - len(rest)
+                place = np.minimum(np.searchsorted(common, rest), max(len(common) - 1, 0))
+                known = np.where(common[place] == rest, frequency[place], 0) if len(common) else np.zeros(len(rest), np.int64)
+                size = len(x) - max(t + 1, math.ceil(PERCENT * len(x) / 100)) + 1
+                n.append(len(x))
+                n_leader.append(len(y))
+                both.append(t)
+                outside.append(rest[np.lexsort((rest, known))][: max(size, 0)].view(np.int64))
+            new = [pa.array(n, pa.int64()), pa.array(n_leader, pa.int64()), pa.array(both, pa.int64()), pa.array(outside, pa.list_(pa.int64()))]
+            kept = ["leader", "key", "component", "led"]
+            yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + new, [*kept, "n", "n_leader", "both", "outside"])
+
+    for side in ("leader", "key"):
+        members = members.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}")), side)
+    schema = "leader long, key long, component long, led boolean, n long, n_leader long, both long, outside array<long>"
+    return members.select("leader", "key", "component", "led", "text_leader", "text_key").mapInArrow(compare, schema)
+
+
+def _across(groups: DataFrame, sketches: DataFrame, texts: DataFrame, common: np.ndarray, frequency: np.ndarray) -> DataFrame:
+    """Pairs ``a, b`` that hold all links between different components of one group.
+
+    Small groups give their pairs.  In a large one, take two similar members ``x`` and ``y`` of different components.
+    One of them, ``x``, is not in the leader's component, so it is not similar to the leader.  If ``x`` and ``y`` share nothing
+    that the leader lacks, they share at most what each shares with the leader, which is
+    enough only if ``y`` is smaller than the leader.  So the first join matches members by a
+    shingle that the leader lacks, and the second one by the sizes that ``y`` may have.
+    """
+    led = (F.col("component") == F.col("leader_component")).alias("led")
+    members = groups.select("leader", "key", "component", led).distinct()
+    size = members.groupBy("leader").agg(F.count("*").alias("size"))
+    small = members.join(size.where(F.col("size") <= FREQUENT), "leader").join(sketches.select("key", F.col("n_shingles").alias("n")), "key")
+    x, y = small.alias("x"), small.alias("y")
+    close = (F.col("x.n") * 100 >= F.col("y.n") * PERCENT) & (F.col("y.n") * 100 >= F.col("x.n") * PERCENT)
+    few = x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.component") < F.col("y.component")) & close)
+
+    large = members.join(size.where(F.col("size") > FREQUENT).select("leader"), "leader")
+    large = stored(_beside_leader(large, texts, common, frequency), "beside_leader")
+    apart = F.col("x.component") != F.col("y.component")
+    columns = ["leader", "key", "component", "led", "n"]
+    outside = large.select(*columns, F.explode("outside").alias("shingle"))
+    x, y = outside.where("not led").alias("x"), outside.alias("y")
+    by_shingle = x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle")) & apart & close)
+    # Similar sets of n and m shingles share PERCENT / (100 + PERCENT) of n + m or more.
+    least, most = F.ceil(F.col("n") * PERCENT / 100), F.floor(F.col("both") * (100 + PERCENT) / PERCENT) - F.col("n")
+    sizes = large.where("not led").where(least <= most).select(*columns, F.explode(F.sequence(least, most)).alias("wanted"))
+    x, y = sizes.alias("x"), large.where("n < n_leader").alias("y")
+    enough = F.col("y.both") * (100 + PERCENT) >= (F.col("x.n") + F.col("y.n")) * PERCENT
+    by_size = x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.wanted") == F.col("y.n")) & apart & enough)
+    pair = [F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")]
+    return few.select(pair).union(by_shingle.select(pair)).union(by_size.select(pair)).distinct()
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -239,7 +310,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     top = shared.orderBy(F.desc("n"), "shingle").limit(COUNTED_SHINGLES).toPandas()
     common = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(common)
-    groups = stored(_shared_signatures(docs, common[order], top["n"].to_numpy(np.int32)[order]), "signature_groups")
+    common, frequency = common[order], top["n"].to_numpy(np.int32)[order]
+    groups = stored(_shared_signatures(docs, common, frequency), "signature_groups")
 
     rows = profile.where("key is not null").select("doc_id", "text_hash", "key", "n_shingles")
     one = rows.groupBy("key").agg(F.min(F.struct("text_hash", "doc_id")).alias("one"))
@@ -250,18 +322,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
     texts = stored(docs.join(wanted, same).select("key", "text").dropDuplicates(["key"]), "candidate_texts")
 
     # Each document is first compared with one leader, then with those of all groups that this leaves
-    # in several components, and at last, in groups that still are, across the components.
+    # in several components, and at last, in groups that still are, with documents of other components.
     best = groups.where("key != leader").groupBy("key").agg(F.min(F.struct("leader_rare", "leader")).alias("best"))
     links = stored(_linked(best.select(F.col("best.leader").alias("a"), F.col("key").alias("b")), sketches, texts), "links_to_best")
     part = connected_components(links)
     led = _unsettled(groups, part).where("component != leader_component").select(F.col("leader").alias("a"), F.col("key").alias("b"))
     links = links.union(stored(_linked(led.distinct(), sketches, texts), "links_to_leaders"))
     part = connected_components(links)
-    open_groups = _unsettled(groups, part).join(sketches.select("key", "n_shingles"), "key")
-    x, y = open_groups.alias("x"), open_groups.alias("y")
-    close = (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * PERCENT) & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * PERCENT)
-    across = x.join(y, (F.col("x.members") == F.col("y.members")) & (F.col("x.component") < F.col("y.component")) & close)
-    rest = across.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    rest = stored(_across(_unsettled(groups, part), sketches, texts, common, frequency), "pairs_across")
     whole = connected_components(stored(links.union(_linked(rest, sketches, texts)), "all_links"))
 
     grouped = rows.join(whole.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
