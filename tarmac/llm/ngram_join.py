@@ -295,13 +295,8 @@ def _across(groups: DataFrame, sketches: DataFrame, texts: DataFrame, common: np
     return few.select(pair).union(by_shingle.select(pair)).union(by_size.select(pair)).distinct()
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
-
-    ``component_id`` is the smallest ``doc_id`` that links reach.  Null, empty and
-    wordless texts have no shingles and stand alone; rows with equal texts are
-    always in one component; a null ``doc_id`` counts only where its whole component has no other.
-    """
+def _components(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component`` for every row of ``docs``; rows without shingles share one component."""
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     profile = stored(
         docs.mapInArrow(_profile, "doc_id long, text_hash long, key long, n_shingles long, bitmap binary, shingle long, n long"), "shingle_profile"
@@ -332,20 +327,39 @@ def link_documents(docs: DataFrame) -> DataFrame:
     rest = stored(_across(_unsettled(groups, part), sketches, texts, common, frequency), "pairs_across")
     whole = connected_components(stored(links.union(_linked(rest, sketches, texts)), "all_links"))
 
-    grouped = rows.join(whole.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    grouped = rows.join(whole.withColumnRenamed("node", "key"), "key", "left")
+    return grouped.select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "key").alias("component"))
+
+
+def link_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
+
+    ``component_id`` is the smallest ``doc_id`` that links reach.  Null, empty and
+    wordless texts have no shingles and stand alone; rows with equal texts are
+    always in one component; a null ``doc_id`` counts only where its whole component has no other.
+    """
+    grouped = _components(docs)
     first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return grouped.join(first, "component").select("doc_id", "n_shingles", alone.alias("component_id"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str | None = None) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component the row of the smallest ``doc_id`` stays.
+    """The rows of ``docs`` without near duplicates: of each component one row stays.
 
-    Of rows that repeat this ``doc_id`` one stays, too; a document without an id stays.
+    It is the row of the smallest ``doc_id``; a row without an id stays only where its component has
+    no other, and among different texts with one id the hash decides.  So a version of every
+    text is kept.  Rows without words are no duplicates of each other: all stay, but for exact repeats.
     """
-    keep = link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    one = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    grouped = _components(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = grouped.where("n_shingles > 0").groupBy("component").agg(F.min(row).alias("kept")).select("kept.doc_id", "kept.text_hash")
+    kept = kept.union(grouped.where("n_shingles = 0").select("doc_id", "text_hash").distinct())
+    kept = stored(kept, "kept_rows")
+    text_hash = max(docs.columns, key=len) + "_hash"  # a name that no column has
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(kept["doc_id"]) & (hashed[text_hash] == kept["text_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", text_hash]).select(docs.columns)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

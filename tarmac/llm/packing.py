@@ -201,10 +201,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` into sequences of 2048 tokens; one row per piece."""
-    return pack(token_pieces(docs))
+    """Pack ``docs`` into sequences of 2048 tokens; one row per piece, with its token ids."""
+    return pack(token_pieces(docs, with_ids=True))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the whole ``documents`` table."""
-    return pack_documents(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Where the pieces of the whole ``documents`` table go, without their token ids."""
+    return pack(token_pieces(spark.read.parquet(f"{data_dir}/documents.parquet")))

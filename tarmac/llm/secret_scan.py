@@ -159,10 +159,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str | None = No
     )
     found = stored(found, "secrets")
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
-    text = F.aggregate("found_secrets", docs["text"], lambda t, s: F.replace(t, s, F.lit(MASK)))
-    clean = {"text": F.when(F.col("found_secrets").isNotNull(), text).otherwise(docs["text"])}
+    text = F.aggregate(found["found_secrets"], docs["text"], lambda t, s: F.replace(t, s, F.lit(MASK)))
+    clean = {"text": F.when(found["found_secrets"].isNotNull(), text).otherwise(docs["text"])}
     if "n_chars" in docs.columns:
-        clean["n_chars"] = F.when(F.col("found_secrets").isNotNull(), F.length(text).cast("long")).otherwise(docs["n_chars"])
+        clean["n_chars"] = F.when(found["found_secrets"].isNotNull(), F.length(text).cast("long")).otherwise(docs["n_chars"])
     return docs.join(found, same, "left").select(*[clean[c].alias(c) if c in clean else docs[c] for c in docs.columns])
 
 

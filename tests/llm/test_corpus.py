@@ -52,8 +52,20 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset()
 
 
-def test_components_are_those_of_all_pairs(docs, nothing):
-    rows = odd_texts()
+def large_group() -> list[tuple]:
+    """Many edited copies of one text, some too far from it but close to each other, some cut short or drawn out."""
+    base = prose(3, 160)
+    texts = [base, *(edited(base, s, 0.01 + 0.001 * s) for s in range(70))]
+    for s in range(100, 112):
+        far = edited(base, s, 0.05)
+        texts += [far, edited(far, -s, 0.01), " ".join(far.split(" ")[: 100 + 4 * (s - 100)]), far + " " + prose(s, 12)]
+    texts += [" ".join(base.split(" ")[k : 160 - k]) for k in range(2, 30, 3)]
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("rows", [odd_texts(), large_group()], ids=["odd texts", "large group"])
+def test_components_are_those_of_all_pairs(spark, nothing, rows):
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
     sets = [shingles(t) for _, t in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
@@ -66,6 +78,19 @@ def test_components_are_those_of_all_pairs(docs, nothing):
     assert ngram_join.link_documents(nothing).count() == 0
 
 
+def test_one_version_of_every_text_stays(spark, nothing):
+    a, b, c = prose(41, 60), prose(42, 60), prose(43, 60)
+    rows = [(1, a), (1, b), (2, b + " more"), (3, a), (3, a), (None, c), (None, c + " more"), (None, a), (4, None), (5, ""), (5, "")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], DOCS + ", text_hash int")
+    out = ngram_join.keep_one_of_each_group(spark, docs)
+    assert out.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in out.collect()]
+    named = [r for r in kept if r[0] is not None]
+    assert sorted(named, key=str) == sorted([(1, a), (1, b), (4, None), (5, "")], key=str)
+    assert len(kept) == 5 and [r for r in kept if r[0] is None][0][1] in (c, c + " more")
+    assert ngram_join.keep_one_of_each_group(spark, nothing).count() == 0
+
+
 def test_bitmaps_never_rule_out_similar_sets():
     r = np.random.default_rng(3)
     for _ in range(300):
@@ -123,6 +148,7 @@ def test_packing_is_gapless_and_complete(docs, nothing):
         want += [(doc_id, k, s, len(ids[s : s + 2048]), zlib.crc32(ids[s : s + 2048])) for k, s in enumerate(range(0, len(ids), 2048))]
     rows = packing.pack_documents(None, docs).collect()
     assert sorted(tuple(r)[:0] + (r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == sorted(want)
+    assert all(zlib.crc32(np.array(r.ids, "<u4")) == r.ids_crc32 for r in rows)
     sequences = {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -198,7 +224,7 @@ def test_every_place_of_a_secret_is_reported(spark):
 def test_masking_keeps_rows_and_columns(spark):
     key = hashlib.sha1(b"also made up").hexdigest()
     rows = [(1, f'token = "{key}"', 49, "x"), (1, f'token = "{key}"', 49, "x"), (None, None, None, "y")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, found_secret string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, found_secrets string")
     out = secret_scan.mask_secrets(spark, docs)
     assert out.columns == docs.columns
     assert sorted(map(str, out.collect())) == sorted(map(str, [*out.where("text is null").collect(), *out.where("n_chars = 18").collect()]))
