@@ -9,6 +9,7 @@ The tree is grown from a small table of labelled blocks.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -20,10 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math mrow mi mo mn ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle mspace mpadded semantics".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("script style noscript template head title svg object iframe canvas math select option textarea button".split())
+_UNSEEN = frozenset("script style noscript template head title annotation annotation-xml svg object iframe canvas select option textarea button".split())
+#: What a page's head may hold; any other element begins the body, whether or not the head was closed.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _FRAME = frozenset("nav footer aside form menu dialog".split())
 _FRAME_NAMES = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|notice|popup|modal|"
@@ -63,6 +67,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, unseen, framed as by _frame, main
+        self.n_open: Counter[str] = Counter()  # by tag, so that stray end tags cost nothing
         self.parts: list[str] = []
         self.linked = self.links = 0
         self.found: list[Block] = []
@@ -80,6 +85,8 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self._end_block()
+        if self.n_open["head"] and tag not in _IN_HEAD and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
         if tag in _VOID:
             return
         if tag == "p":  # a paragraph ends an open one, with the inline elements left open in it
@@ -97,15 +104,19 @@ class _Blocks(HTMLParser):
             # A page header is a frame; a header within the article is part of it.
             framed = max(framed, _frame(tag, names), int(tag == "header" and not main))
             main = main or own
+        self.n_open[tag] += 1
         self.open.append((tag, unseen or tag in _UNSEEN, framed, main))
 
     def _close(self, at: int) -> None:
         self.links -= sum(t[0] == "a" for t in self.open[at:])
+        self.n_open.subtract(t[0] for t in self.open[at:])
         del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
+        if not self.n_open[tag]:
+            return
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None and (tag not in _INLINE or all(t[0] in _INLINE for t in self.open[at:])):
             self._close(at)
@@ -159,6 +170,9 @@ LABELLED_BLOCKS = [
     (3, 0.0, 4, 1.0, 0, 0.0, 0, 0, 0), (60, 0.0, 0, 0.0, 50, 0.0, 0, 0, 1), (8, 0.0, 0, 0.0, 60, 0.0, 0, 0, 1),
     (45, 0.0, 4, 1.0, 5, 1.0, 0, 0, 1), (80, 0.1, 2, 1.0, 3, 1.0, 0, 0, 1), (70, 0.9, 60, 0.0, 50, 0.0, 0, 0, 0),
     (8, 1.0, 55, 0.0, 60, 0.0, 0, 0, 0), (50, 0.9, 4, 1.0, 70, 0.0, 0, 0, 0),
+    # Short only blocks, and short paragraphs between long ones.
+    (3, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (5, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
+    (3, 0.0, 60, 0.0, 50, 0.0, 0, 0, 1), (1, 0.0, 45, 0.0, 70, 0.0, 0, 0, 1), (5, 0.0, 20, 0.0, 25, 0.0, 0, 0, 1),
 ]
 
 

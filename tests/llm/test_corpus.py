@@ -274,6 +274,11 @@ def test_main_text_of_articles():
 
 def test_main_text_whatever_the_layout():
     long = prose(1, 40)
+    assert html_text.main_text(f"<body><p>{long}</p><p>He said no.</p><p>{long}</p></body>") == f"{long}\nHe said no.\n{long}"
+    assert html_text.main_text("<head><title>t</title><body><p>text</p>") == "text"
+    assert html_text.main_text("<head><meta charset=utf-8><title>t</title><p>text</p>") == "text"
+    assert html_text.main_text("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>") == "so x=2 holds"
+    assert html_text.main_text("<div>" * 20_000 + "</section>" * 20_000 + "text") == "text"
     assert html_text.main_text("<body><p>text</p></body>") == "text"
     assert html_text.main_text(f"<body><h1>Title</h1><p>{long}</p><p>{long}</p></body>") == f"Title\n{long}\n{long}"
     for outer in ("has-sidebar", "no-sidebar comments-open", "right-sidebar"):
