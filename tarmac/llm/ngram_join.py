@@ -271,7 +271,7 @@ def _across(groups: DataFrame, sketches: DataFrame, texts: DataFrame, common: np
     shingle that the leader lacks, and the second one by the sizes that ``y`` may have.
     """
     led = (F.col("component") == F.col("leader_component")).alias("led")
-    members = groups.select("leader", "key", "component", led).distinct()
+    members = stored(groups.select("leader", "key", "component", led).distinct(), "open_members")
     size = members.groupBy("leader").agg(F.count("*").alias("size"))
     small = members.join(size.where(F.col("size") <= FREQUENT), "leader").join(sketches.select("key", F.col("n_shingles").alias("n")), "key")
     x, y = small.alias("x"), small.alias("y")
@@ -302,10 +302,10 @@ def _components(docs: DataFrame) -> DataFrame:
         docs.mapInArrow(_profile, "doc_id long, text_hash long, key long, n_shingles long, bitmap binary, shingle long, n long"), "shingle_profile"
     )
     shared = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n").cast("int").alias("n"))
-    top = shared.orderBy(F.desc("n"), "shingle").limit(COUNTED_SHINGLES).toPandas()
-    common = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    top = shared.orderBy(F.desc("n"), "shingle").limit(COUNTED_SHINGLES).toArrow()
+    common = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(common)
-    common, frequency = common[order], top["n"].to_numpy(np.int32)[order]
+    common, frequency = common[order], top["n"].to_numpy()[order]
     groups = stored(_shared_signatures(docs, common, frequency), "signature_groups")
 
     rows = profile.where("key is not null").select("doc_id", "text_hash", "key", "n_shingles")
