@@ -191,10 +191,9 @@ def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
 
     may = F.arrow_udf(filter_pairs, "boolean")
     for side in ("a", "b"):
-        own = sketches.select(F.col("key").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bitmap").alias(f"bitmap_{side}"))
-        pairs = pairs.join(own, side)
-    close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-    pairs = pairs.where(close).where(may("n_a", "bitmap_a", "n_b", "bitmap_b")).select("a", "b")
+        pairs = pairs.join(sketches.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n_shingles", "bitmap", "row"))), side)
+    close = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * PERCENT
+    pairs = pairs.where(close).where(may("n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b")).select("a", "b", "row_a", "row_b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(256)
@@ -212,7 +211,7 @@ def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
             yield pa.RecordBatch.from_arrays([batch["a"].filter(linked), batch["b"].filter(linked)], ["a", "b"])
 
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("row").alias(f"row_{side}"), F.col("text").alias(f"text_{side}")), f"row_{side}")
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
@@ -225,7 +224,7 @@ def _unsettled(groups: DataFrame, part: DataFrame) -> DataFrame:
     return groups.join(split.select("members"), "members")
 
 
-def _beside_leader(members: DataFrame, texts: DataFrame, common: np.ndarray, frequency: np.ndarray) -> DataFrame:
+def _beside_leader(members: DataFrame, sketches: DataFrame, texts: DataFrame, common: np.ndarray, frequency: np.ndarray) -> DataFrame:
     """``leader, key, component, led, n, n_leader, both, outside`` for every member of large groups.
 
     ``both`` counts the shingles that a member shares with its leader.  ``outside`` is the prefix of
@@ -256,7 +255,9 @@ def _beside_leader(members: DataFrame, texts: DataFrame, common: np.ndarray, fre
             yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + new, [*kept, "n", "n_leader", "both", "outside"])
 
     for side in ("leader", "key"):
-        members = members.join(texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}")), side)
+        members = members.join(sketches.select(F.col("key").alias(side), F.col("row").alias(f"row_{side}")), side)
+    for side in ("leader", "key"):
+        members = members.join(texts.select(F.col("row").alias(f"row_{side}"), F.col("text").alias(f"text_{side}")), f"row_{side}")
     schema = "leader long, key long, component long, led boolean, n long, n_leader long, both long, outside array<long>"
     return members.select("leader", "key", "component", "led", "text_leader", "text_key").mapInArrow(compare, schema)
 
@@ -279,7 +280,7 @@ def _across(groups: DataFrame, sketches: DataFrame, texts: DataFrame, common: np
     few = x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.component") < F.col("y.component")) & close)
 
     large = members.join(size.where(F.col("size") > FREQUENT).select("leader"), "leader")
-    large = stored(_beside_leader(large, texts, common, frequency), "beside_leader")
+    large = stored(_beside_leader(large, sketches, texts, common, frequency), "beside_leader")
     apart = F.col("x.component") != F.col("y.component")
     columns = ["leader", "key", "component", "led", "n"]
     outside = large.select(*columns, F.explode("outside").alias("shingle"))
@@ -311,10 +312,11 @@ def _components(docs: DataFrame) -> DataFrame:
     rows = profile.where("key is not null").select("doc_id", "text_hash", "key", "n_shingles")
     one = rows.groupBy("key").agg(F.min(F.struct("text_hash", "doc_id")).alias("one"))
     sketches = profile.where("bitmap is not null").select("key", "n_shingles", "bitmap").dropDuplicates(["key"])
-    sketches = stored(sketches.join(groups.select("key").distinct(), "key"), "candidate_bitmaps")
-    wanted = groups.select("key").distinct().join(one, "key").select("key", "one.*")
-    same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["text_hash"] == wanted["text_hash"])
-    texts = stored(docs.join(wanted, same).select("key", "text").dropDuplicates(["key"]), "candidate_texts")
+    wanted = groups.select("key").distinct().join(one, "key").select("key", F.xxhash64("one.doc_id", "one.text_hash").alias("row"))
+    sketches = stored(sketches.join(wanted, "key"), "candidate_bitmaps", by="key")
+    # Texts are by far the largest rows: they are shuffled once, by their row, and stay where that puts them.
+    texts = docs.select(F.xxhash64("doc_id", "text_hash").alias("row"), "text").join(sketches.select("row"), "row")
+    texts = stored(texts.dropDuplicates(["row"]), "candidate_texts", by="row")
 
     # Each document is first compared with one leader, then with those of all groups that this leaves
     # in several components, and at last, in groups that still are, with documents of other components.
