@@ -358,10 +358,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str |
     kept = grouped.where("n_shingles > 0").groupBy("component").agg(F.min(row).alias("kept")).select("kept.doc_id", "kept.text_hash")
     kept = kept.union(grouped.where("n_shingles = 0").select("doc_id", "text_hash").distinct())
     kept = stored(kept, "kept_rows")
-    text_hash = max(docs.columns, key=len) + "_hash"  # a name that no column has
-    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
-    same = hashed["doc_id"].eqNullSafe(kept["doc_id"]) & (hashed[text_hash] == kept["text_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", text_hash]).select(docs.columns)
+    row = max(docs.columns, key=len) + "_row"  # a name that no column has
+    hashed = docs.withColumn(row, F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    kept = kept.select(F.xxhash64("doc_id", "text_hash").alias(row))
+    return hashed.join(kept, row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
