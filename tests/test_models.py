@@ -11,8 +11,9 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
-from tarmac.models import classifiers, least_squares, regressors, selection
+from tarmac.models import classifiers, common, least_squares, regressors, selection
 from tarmac.sources.models import load_model, save_model
 
 
@@ -158,3 +159,11 @@ def test_search_equals_separate_fits_of_every_fold(regression_rows):
             held = fit.transform(rows.where(f"fold = {k}")).toPandas()
             errors.append(np.sqrt(np.mean((held.prediction - held.target) ** 2)))
         assert value == pytest.approx(np.mean(errors), rel=1e-9)
+
+
+def test_boosting_reads_few_rows_in_a_task_however_large_the_files(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "record_id")
+    dealt = common.in_small_partitions(rows)
+    sizes = [n for _, n in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
