@@ -183,7 +183,8 @@ def _shared_signatures(docs: DataFrame, common: np.ndarray, frequency: np.ndarra
 def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of keys whose shingle sets are similar.
 
-    Bitmaps rule out most others, then the exact overlap decides.
+    Bitmaps rule out most others, then the exact overlap decides.  The pairs that bitmaps leave are
+    written in between: a task that did both would hold two Python workers, which keep their memory.
     """
 
     def filter_pairs(n: pa.Array, x: pa.Array, m: pa.Array, y: pa.Array) -> pa.Array:
@@ -193,7 +194,8 @@ def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n_shingles", "bitmap", "row"))), side)
     close = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * PERCENT
-    pairs = pairs.where(close).where(may("n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b")).select("a", "b", "row_a", "row_b")
+    pairs = pairs.where(close).where(may("n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b"))
+    pairs = stored(pairs.select("a", "b", "row_a", "row_b"), "close_pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(256)

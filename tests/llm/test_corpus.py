@@ -10,10 +10,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import chunk_dedup, co_training, decontamination, html_text, ngram_join, packing, personal_data, quality_rules, secret_scan, suffix_dedup
+from tarmac.llm import chunk_dedup, co_training, decontamination, html_text, ngram_join, packing, personal_data, quality_rules, secret_scan, suffix_dedup, textbytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string"
@@ -91,6 +92,18 @@ def test_one_version_of_every_text_stays(spark, nothing):
     assert ngram_join.keep_one_of_each_group(spark, nothing).count() == 0
 
 
+def test_tasks_that_compare_texts_hold_one_python_worker(spark, capsys):
+    texts = [prose(1, 60), edited(prose(1, 60), 2, 0.02), prose(3, 60)]
+    sets = [textbytes.shingle_sets(*list(textbytes.slices(pa.array([t])))[0][1:], ngram_join.WIDTH)[0] for t in texts]
+    sketches = [(k, len(s), bytearray(ngram_join.bitmap(s)), k + 10) for k, s in enumerate(sets)]
+    sketches = spark.createDataFrame(sketches, "key long, n_shingles long, bitmap binary, row long")
+    rows = spark.createDataFrame([(k + 10, t) for k, t in enumerate(texts)], "row long, text string")
+    linked = ngram_join._linked(spark.createDataFrame([(0, 1), (0, 2)], "a long, b long"), sketches, rows)
+    linked.explain("simple")
+    assert len(re.findall(r"ArrowEvalPython|MapInArrow", capsys.readouterr().out)) == 1
+    assert linked.collect() == [(0, 1)]
+
+
 def test_bitmaps_never_rule_out_similar_sets():
     r = np.random.default_rng(3)
     for _ in range(300):
