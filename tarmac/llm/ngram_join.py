@@ -33,7 +33,7 @@ PERCENT = 75
 FREQUENT = 50
 #: Counts are kept for at most so many shingles, the most frequent ones; results do not depend on it.
 COUNTED_SHINGLES = 1 << 18
-_AT_ONCE = 1 << 21
+_AT_ONCE = 1 << 20
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, int, np.ndarray]]:
@@ -62,14 +62,24 @@ def may_be_similar(n: int, x: bytes, m: int, y: bytes) -> bool:
     return 100 * most >= PERCENT * (n + m - most)
 
 
+def repeated(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several of ``sets`` hold, and in how many; empties the list, so that there is one copy of them at a time."""
+    every = np.concatenate([np.zeros(0, np.uint64), *sets])
+    sets.clear()
+    every.sort()
+    again = np.zeros(len(every) + 1, bool)
+    np.equal(every[1:], every[:-1], out=again[1:-1])
+    first, last = np.flatnonzero(again[1:] & ~again[:-1]), np.flatnonzero(again[:-1] & ~again[1:])
+    return every[first].view(np.int64), last - first + 1
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, and counts of the shingles that several different texts of a stretch share."""
     seen: set[int] = set()
     held, size, docs = [], 0, []
 
     def flush() -> pa.RecordBatch:
-        shingle, n = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
-        shingle, n = shingle[n > 1].view(np.int64), n[n > 1]
+        shingle, n = repeated(held)
         ids, hashes, keys, sizes, bitmaps = zip(*docs, strict=True) if docs else ((),) * 5
         pad = lambda values, before, after, kind: pa.array([None] * before + list(values) + [None] * after, kind)
         k, m = len(docs), len(shingle)
@@ -86,7 +96,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen.add(key)
             held.append(s)
             size += len(s)
-        if size > 2 * _AT_ONCE:
+        if size > 4 * _AT_ONCE:
             yield flush()
             held, size, docs, seen = [], 0, [], set()
     yield flush()
@@ -154,7 +164,7 @@ def _shared_signatures(docs: DataFrame, common: np.ndarray, frequency: np.ndarra
             size += len(held[-1])
             if size > _AT_ONCE:
                 yield flush()
-                held, keys, rare, size, seen = [], [], [], 0, set()
+                held, keys, rare, size = [], [], [], 0
         if held:
             yield flush()
 

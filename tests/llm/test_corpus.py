@@ -309,3 +309,12 @@ def test_co_training_on_held_out_documents(spark):
     out = docs.select("doc_id", co_training.scores(docs, trained).alias("s")).select("doc_id", "s.*").where("doc_id >= 80").collect()
     assert sum((r.quality_score >= 0.5) == (r.doc_id % 3 > 0) for r in out) > 0.95 * len(out)
     assert co_training.train(docs, labels.limit(0)) is None
+
+
+def test_repeated_shingles_are_counted_and_the_sets_let_go():
+    r = np.random.default_rng(1)
+    for _ in range(100):
+        sets = [np.unique(r.integers(0, 30, r.integers(0, 9)).astype(np.uint64)) for _ in range(r.integers(0, 7))]
+        value, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+        shingle, found = ngram_join.repeated(sets)
+        assert shingle.tolist() == value[n > 1].tolist() and found.tolist() == n[n > 1].tolist() and not sets

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stored
@@ -26,3 +27,13 @@ def test_joins_on_the_bucket_column_leave_the_table_where_it_is(spark):
     joined = spark.range(0, 2000, 2).withColumnRenamed("id", "k").hint("merge").join(rows, "k")
     assert joined.count() == 500
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_python_gets_long_texts_in_batches_of_a_few_megabytes(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("text"), 2500).alias("text"))
+    found = stored(texts.mapInArrow(sizes, "size long"), "sizes").agg(F.sum("size").alias("all"), F.max("size").alias("most")).first()
+    assert found["all"] >= 20_000_000 and found["most"] < 5_000_000
