@@ -13,7 +13,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tarmac.models import classifiers, common, least_squares, regressors, selection
+from tarmac.models import classifiers, common, least_squares, logistic, regressors, selection
+from tarmac.operators.splitting import with_folds
 from tarmac.sources.models import load_model, save_model
 
 
@@ -105,6 +106,23 @@ def test_boosting_search_scores_round_prefixes_like_separate_fits(spark):
     assert np.allclose(shared.metrics, separate.metrics, atol=1e-12)
 
 
+def test_logistic_search_equals_separate_fits_in_few_passes(spark, monkeypatch):
+    r = np.random.default_rng(3)
+    x = np.column_stack([r.normal(50, 20, 900), r.integers(0, 4, 900), r.normal(0, 0.01, 900), np.full(900, 7.0)]).round(3)
+    late = r.random(900) < 1 / (1 + np.exp(-(x[:, 0] - 50) / 15 + x[:, 1] / 2))
+    rows = [(i, int(late[i // 2 * 2]), x[i // 3 * 3].tolist()) for i in range(900)]
+    df = spark.createDataFrame(rows, "record_id long, label int, features array<double>")
+    grid = {"maxIter": [50, 100], "regParam": [0.01, 0.3], "elasticNetParam": [0.0, 0.5, 1.0]}
+    exact = classifiers.logistic_estimator().setTol(1e-12)
+    separate = selection.cross_validate(df, exact, grid, selection.auc_evaluator("label"), 3, "label", budget="maxIter")
+    passes, sums = [], logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda *a: passes.append(1) or sums(*a))
+    monkeypatch.setattr(logistic, "_SCORES_AT_ONCE", 500)
+    found = logistic.search(with_folds(df, 3), separate.grid)
+    assert np.allclose(found, separate.metrics, rtol=0, atol=1e-4)
+    assert len(passes) < 12
+
+
 def one_hot_moments(carriers: int, origins: int, rows: int, seed: int) -> least_squares.Moments:
     """Moments of made-up flights with one indicator of each block and a distance."""
     r = np.random.default_rng(seed)
