@@ -13,7 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tarmac.models import classifiers, common, least_squares, logistic, regressors, selection
+from tarmac.models import boosting, classifiers, common, least_squares, logistic, regressors, selection
 from tarmac.operators.splitting import with_folds
 from tarmac.sources.models import load_model, save_model
 
@@ -185,3 +185,25 @@ def test_boosting_reads_few_rows_in_a_task_however_large_the_files(spark, monkey
     dealt = common.in_small_partitions(rows)
     sizes = [n for _, n in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and max(sizes) < 200
+
+
+def test_boosted_models_equal_those_of_spark_on_wide_sparse_rows(spark):
+    r = np.random.default_rng(4)
+    kind, km = r.integers(0, 30, 800), r.integers(0, 400, 800).astype(float)
+    made = [(i, float(k % 7 * 10 + m / 8), Vectors.sparse(31, [(int(k), 1.0), (30, m)])) for i, (k, m) in enumerate(zip(kind, km))]
+    rows = spark.createDataFrame(made, ["record_id", "target", "features"])
+    estimator = regressors.gbt_regressor(maxIter=5)
+    ours = boosting.Boosting(rows, [estimator], "target").model()
+    got, want = (m.transform(rows).orderBy("record_id").toPandas().prediction for m in (ours, estimator.setLabelCol("target").fit(rows)))
+    assert np.allclose(got, want, rtol=0, atol=1e-2)
+    assert np.allclose(ours.featureImportances.toArray().sum(), 1)
+
+
+def test_a_boosted_search_shares_its_passes_over_the_rows(spark, monkeypatch):
+    rows = [(i, i * 7 % 10 // 7, [float(i % 10), float(i % 13)]) for i in range(400)]
+    df = spark.createDataFrame(rows, "record_id long, label int, features array<double>")
+    fits, fit = [], boosting.Boosting.__init__
+    monkeypatch.setattr(boosting.Boosting, "__init__", lambda self, rows, *a: fits.append(1) or fit(self, rows, *a))
+    grid = {"maxDepth": [1, 2], "maxBins": [4, 8], "maxIter": [1, 2], "stepSize": [0.1, 0.5]}
+    found = selection.cross_validate_boosting(df, classifiers.gbt_estimator, grid, folds=2)
+    assert len(fits) == 2 and len(found.metrics) == 16 and len(set(found.metrics)) > 1
